@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane import session
-from skylane.operators import cleaning, joins, quality, sampling, summaries
+from skylane.operators import cleaning, distributions, feed_reports, joins, metrics, quality, sampling, scaling, summaries
+from skylane.plans import feed_load
+from skylane.sources import feed as feedlib
 from skylane.plans import preparation
-from skylane.sources.readers import read_airports, read_flights
+from skylane.sources.readers import read_airports, read_feed, read_flights
 from skylane.sources.schemas import FEATURE_INPUTS, FLIGHT_COLUMNS
 from skylane.sources.store import TableStore
 from skylane.functions.columns import late_label_nullable
@@ -186,3 +188,162 @@ def delay_by_flight_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.monthly_delay_trend(_prepared(spark, tables_dir))
+
+
+# -- distributions ------------------------------------------------------------------
+
+
+def dep_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.delay_histogram(read_flights(spark, tables_dir), "dep_delay", 20)
+
+
+def delay_points_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.delay_points_by_day(read_flights(spark, tables_dir))
+
+
+def delay_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.delay_pair_density(read_flights(spark, tables_dir), 1)
+
+
+def delay_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.delay_correlation(read_flights(spark, tables_dir))
+
+
+def arrival_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.box_stats(read_flights(spark, tables_dir), "carrier", "arr_delay")
+
+
+def approx_arrival_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.approx_quantiles(read_flights(spark, tables_dir), "carrier", "arr_delay")
+
+
+def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.approx_distinct_pairs(read_flights(spark, tables_dir))
+
+
+# -- scaled carrier series --------------------------------------------------------------
+
+
+def _shared_scale(by_carrier: DataFrame) -> DataFrame:
+    return scaling.scale_by_shared_max(
+        by_carrier, ["avg_dep_delay", "avg_arr_delay"], names=["dep_scaled", "arr_scaled"]
+    )
+
+
+def _profile_min_max(profile: DataFrame) -> DataFrame:
+    return scaling.scale_min_max(
+        profile,
+        ["avg_dep_delay", "avg_arr_delay", "avg_airport_id"],
+        names=["dep_scaled", "arr_scaled", "airport_id_scaled"],
+    ).select("carrier", "dep_scaled", "arr_scaled", "airport_id_scaled")
+
+
+def carrier_delay_shared_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _shared_scale(summaries.delay_by_carrier(read_flights(spark, tables_dir)))
+
+
+def carrier_profile_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    joined = joins.join_airports(read_flights(spark, tables_dir), read_airports(spark, tables_dir), "origin")
+    return _profile_min_max(summaries.carrier_profile(joined))
+
+
+def carrier_radar_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both radar-chart series, one row per carrier and metric (NULL values kept)."""
+    shared = carrier_delay_shared_scale(spark, tables_dir).select(
+        "carrier", F.col("dep_scaled").alias("dep_shared"), F.col("arr_scaled").alias("arr_shared")
+    )
+    minmax = carrier_profile_min_max(spark, tables_dir).select(
+        "carrier",
+        F.col("dep_scaled").alias("dep_minmax"),
+        F.col("arr_scaled").alias("arr_minmax"),
+        F.col("airport_id_scaled").alias("airport_id_minmax"),
+    )
+    wide = shared.join(minmax, "carrier", "full")
+    metrics = ["dep_shared", "arr_shared", "dep_minmax", "arr_minmax", "airport_id_minmax"]
+    return scaling.long_form(wide, "carrier", {m: m for m in metrics})
+
+
+# -- scores of the stand-in delay predictor -------------------------------------------------
+
+
+def _scored(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return metrics.threshold_scores(metrics.delay_score_rows(read_flights(spark, tables_dir), keep=keep))
+
+
+def score_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.confusion_matrix(_scored(spark, tables_dir))
+
+
+def score_binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.binary_metrics(_scored(spark, tables_dir))
+
+
+def score_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.accuracy(_scored(spark, tables_dir))
+
+
+def metrics_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scored = _scored(spark, tables_dir, keep=("carrier",)).where(F.col("carrier").isNotNull())
+    return metrics.binary_metrics(scored, by=["carrier"])
+
+
+def score_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.roc_auc(_scored(spark, tables_dir))
+
+
+def score_roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.roc_auc_binned(_scored(spark, tables_dir))
+
+
+def score_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.roc_curve(_scored(spark, tables_dir))
+
+
+# -- delivered flight files -----------------------------------------------------------------
+
+
+def ingest_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the latest delivery of each file; store typed rows and rejected lines."""
+    store = _store(spark, "ingest_flight_files", tables_dir)
+    return feed_load.run_batch_ingest(read_feed(spark, tables_dir), store)
+
+
+def quarantine_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feedlib.rejected_lines(feedlib.decode_lines(feedlib.latest_lines(read_feed(spark, tables_dir))))
+
+
+def feed_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_reports.file_audit(read_feed(spark, tables_dir))
+
+
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_reports.redelivery_changes(read_feed(spark, tables_dir))
+
+
+def _feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feedlib.typed_rows(feedlib.decode_lines(feedlib.latest_lines(read_feed(spark, tables_dir))))
+
+
+def late_delivery_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_reports.late_delivery_days(_feed_rows(spark, tables_dir))
+
+
+def feed_carrier_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_reports.carrier_mismatch(_feed_rows(spark, tables_dir))
+
+
+def feed_prepared_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The preparation job fed from delivered files; stores quarantine and cleaned table."""
+    store = _store(spark, "feed_prepared_flights", tables_dir)
+    return feed_load.run_feed_preparation(read_feed(spark, tables_dir), read_airports(spark, tables_dir), store)
+
+
+def incremental_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed run by run (daily cut-offs) into a persistent table; return it."""
+    store = _store(spark, "incremental_feed_load", tables_dir)
+    loader = feed_load.IncrementalFeedLoad(store)
+    feed = read_feed(spark, tables_dir)
+    for cutoff in feed_load.daily_cutoffs(feed):
+        loader.run(feed, until=cutoff)
+    loader.run(feed)
+    return loader.current()
