@@ -11,8 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane import session
-from skylane.operators import cleaning, distributions, feed_reports, joins, metrics, quality, sampling, scaling, summaries
-from skylane.plans import feed_load
+from skylane.operators import (
+    cleaning,
+    distributions,
+    feed_reports,
+    features,
+    joins,
+    metrics,
+    quality,
+    sampling,
+    scaling,
+    summaries,
+)
+from skylane.plans import feed_load, training
 from skylane.sources import feed as feedlib
 from skylane.plans import preparation
 from skylane.sources.readers import read_airports, read_feed, read_flights
@@ -347,3 +358,46 @@ def incremental_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         loader.run(feed, until=cutoff)
     loader.run(feed)
     return loader.current()
+
+
+# -- models ----------------------------------------------------------------------------------
+
+
+def carrier_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.carrier_index_table(read_flights(spark, tables_dir))
+
+
+def model_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.feature_rows_table(training.model_feature_rows(read_flights(spark, tables_dir)))
+
+
+def linear_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.linear_delay_model(read_flights(spark, tables_dir))
+
+
+def saved_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and store the linear model, then load the stored copy and score with it."""
+    store = _store(spark, "saved_model_scoring", tables_dir)
+    flights = read_flights(spark, tables_dir)
+    training.save_linear_model(flights, store)
+    return training.score_with_saved_model(flights, store)
+
+
+def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.train_and_evaluate(read_flights(spark, tables_dir))
+
+
+def decision_tree_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.decision_tree_model(read_flights(spark, tables_dir))
+
+
+def tree_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.tree_test_predictions(read_flights(spark, tables_dir))
+
+
+def logistic_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.logistic_delay_model(read_flights(spark, tables_dir))
+
+
+def departure_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.departure_delay_model(read_flights(spark, tables_dir))

@@ -56,9 +56,14 @@ class TableStore:
         writer.parquet(self.version_path(name, version))
         return version
 
-    def commit(self, name: str, version: str) -> int:
-        """Make ``version`` the current table ``name``; return its row count."""
-        n_rows = self.spark.read.parquet(self.version_path(name, version)).count()
+    def commit(self, name: str, version: str, n_rows: int | None = None) -> int:
+        """Make ``version`` the current table ``name``; return its row count.
+
+        The count is read from the written files unless given (for stored
+        models, which are not tables).
+        """
+        if n_rows is None:
+            n_rows = self.spark.read.parquet(self.version_path(name, version)).count()
         row = [(name, version, int(n_rows), time.time_ns())]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
