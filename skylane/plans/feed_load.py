@@ -69,12 +69,32 @@ def daily_cutoffs(feed: DataFrame, every_days: int = 91) -> list[dt.datetime]:
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType(), False),
+        T.StructField("batch_id", T.StringType(), False),
         T.StructField("high_water", T.TimestampType(), True),
         T.StructField("n_deliveries", T.LongType(), False),
     ]
 )
 
 
+def daily_partials(typed: DataFrame) -> DataFrame:
+    """Per delivery and (flight_date, carrier): row count, late rows and arrival sums.
+
+    Combining these over current deliveries gives the daily carrier summary
+    without re-reading rows; a delivery's partials are small (one file is one
+    carrier and date), so redelivery only swaps a few rows.
+    """
+    return (
+        typed.where(F.col("flight_date").isNotNull() & F.col("carrier").isNotNull())
+        .groupBy(*feedlib.DELIVERY, "flight_date", "carrier")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("arr_delay") > 15).cast("long").alias("n_late"),
+            F.sum("arr_delay").cast("long").alias("sum_arr"),
+            F.count("arr_delay").alias("n_arr"),
+        )
+    )
+
+
 class IncrementalFeedLoad:
     """Run-by-run load of delivered files into a persistent, replace-by-file table."""
 
@@ -111,20 +131,30 @@ class IncrementalFeedLoad:
             new = new.where(F.col("received_at") > F.lit(start))
         if until is not None:
             new = new.where(F.col("received_at") <= F.lit(until))
-        seen = feedlib.deliveries(new)
-        summary = seen.agg(F.count("*").alias("n"), F.max("received_at").alias("hi")).first()
+        summary = new.agg(F.count("*").alias("n"), F.max("received_at").alias("hi")).first()
         if summary["n"] == 0:
             return None
         run_id = new_version()
+        return run_id, self.write_run(new, run_id, batch_id=run_id)
+
+    def write_run(self, new: DataFrame, run_id: str, batch_id: str) -> dict:
+        """Write one run's deliveries, decoded rows, rejected lines and per-delivery
+        daily carrier partial sums into folders of ``run_id``; nothing is visible
+        until ``commit``."""
+        seen = feedlib.deliveries(new)
         seen.write.mode("errorifexists").parquet(self._path("deliveries", run_id))
-        decoded = feedlib.decode_lines(feedlib.latest_lines(new))
+        decoded = feedlib.decode_lines(new)
         feedlib.rejected_lines(decoded).write.mode("errorifexists").parquet(self._path("quarantine", run_id))
-        feedlib.typed_rows(decoded).write.mode("errorifexists").parquet(self._path("rows", run_id))
-        return run_id, {"high_water": summary["hi"], "n_deliveries": int(summary["n"])}
+        typed = feedlib.typed_rows(decoded)
+        typed.write.mode("errorifexists").parquet(self._path("rows", run_id))
+        daily_partials(self.spark.read.parquet(self._path("rows", run_id))).write.mode("errorifexists").parquet(self._path("partials", run_id))
+        written = self.spark.read.parquet(self._path("deliveries", run_id))
+        hi = written.agg(F.count("*").alias("n"), F.max("received_at").alias("hi")).first()
+        return {"batch_id": batch_id, "high_water": hi["hi"], "n_deliveries": int(hi["n"])}
 
     def commit(self, run_id: str, summary: dict) -> None:
         """Append the run to the run log, making its rows part of the table."""
-        row = [(run_id, summary["high_water"], summary["n_deliveries"])]
+        row = [(run_id, summary["batch_id"], summary["high_water"], summary["n_deliveries"])]
         self.spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("_runs"))
 
     def run(self, feed: DataFrame, until: dt.datetime | None = None) -> str | None:
@@ -136,7 +166,9 @@ class IncrementalFeedLoad:
         return staged[0]
 
     def _committed(self, name: str) -> DataFrame | None:
-        runs = self.committed_runs().select("run_id")
+        """Data of committed runs; a batch committed twice (a replayed stream
+        batch) counts once, through its latest run."""
+        runs = self.committed_runs().groupBy("batch_id").agg(F.max("run_id").alias("run_id")).select("run_id")
         if runs.isEmpty():
             return None
         data = self.spark.read.option("basePath", self._path(name)).parquet(self._path(name))
@@ -147,8 +179,23 @@ class IncrementalFeedLoad:
         rows = self._committed("rows")
         if rows is None:
             return self.spark.createDataFrame([], _typed_schema())
-        latest = self._committed("deliveries").groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-        return rows.join(latest, feedlib.DELIVERY, "left_semi").select(*feedlib.TYPED_COLUMNS)
+        return rows.join(self.latest_loaded(), feedlib.DELIVERY, "left_semi").select(*feedlib.TYPED_COLUMNS)
+
+    def latest_loaded(self) -> DataFrame:
+        return self._committed("deliveries").groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+
+    def daily_carrier_delay(self) -> DataFrame:
+        """Per (flight_date, carrier): rows, late rows and mean arrival delay over
+        the latest loaded delivery of every file, from per-delivery partial sums."""
+        partials = self._committed("partials")
+        if partials is None:
+            return self.spark.createDataFrame([], "flight_date date, carrier string, n_flights bigint, n_late bigint, avg_arr_delay double")
+        current = partials.join(self.latest_loaded(), feedlib.DELIVERY, "left_semi")
+        return current.groupBy("flight_date", "carrier").agg(
+            F.sum("n").cast("long").alias("n_flights"),
+            F.sum("n_late").cast("long").alias("n_late"),
+            F.try_divide(F.sum("sum_arr").cast("double"), F.sum("n_arr").cast("double")).alias("avg_arr_delay"),
+        )
 
     def quarantine(self) -> DataFrame:
         """Rejected lines of committed runs, tagged with their run id."""

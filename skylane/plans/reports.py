@@ -23,7 +23,7 @@ from skylane.operators import (
     scaling,
     summaries,
 )
-from skylane.plans import feed_load, training
+from skylane.plans import feed_load, jobs, training
 from skylane.sources import feed as feedlib
 from skylane.plans import preparation
 from skylane.sources.readers import read_airports, read_feed, read_flights
@@ -401,3 +401,16 @@ def logistic_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def departure_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.departure_delay_model(read_flights(spark, tables_dir))
+
+
+# -- multi-table jobs --------------------------------------------------------------------------
+
+
+def daily_delay_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, "daily_delay_run", tables_dir)
+    return jobs.daily_delay_run(read_flights(spark, tables_dir), read_airports(spark, tables_dir), store)
+
+
+def chart_tables_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, "chart_tables_export", tables_dir)
+    return jobs.chart_tables_export(read_flights(spark, tables_dir), read_airports(spark, tables_dir), store)
