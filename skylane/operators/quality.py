@@ -106,7 +106,7 @@ def valid_airports(airports: DataFrame) -> DataFrame:
     ids = airports.where(F.col("airport_id").isNotNull()).groupBy("airport_id").agg(F.count("*").alias("_n"))
     text_ok = F.lit(True)
     for c in ("city", "state", "name"):
-        text_ok = text_ok & F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
+        text_ok = text_ok & F.col(c).isNotNull() & F.col(c).rlike(r"\S")
     return (
         airports.join(ids, "airport_id", "left")
         .withColumn("valid", F.coalesce((F.col("_n") == 1) & text_ok, F.lit(False)))
