@@ -97,7 +97,16 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         "arr_delay": f[6].try_cast("double").try_cast("int"),
         "flight_date": F.col("_date"),
     }
-    return kinded.select(*base, "kind", "reason", *[F.when(valid, e).alias(n) for n, e in typed.items()])
+    # The decoded record leaves through a one-element generator. Filters on its
+    # fields (valid rows, rejected lines) then stay above it instead of being
+    # pushed into the projections, where each field reference would re-run the
+    # whole decoding.
+    record = F.struct(
+        F.col("kind").alias("kind"),
+        F.col("reason").alias("reason"),
+        *[F.when(valid, e).alias(n) for n, e in typed.items()],
+    )
+    return kinded.select(*base, F.inline(F.array(record)))
 
 
 def typed_rows(decoded: DataFrame) -> DataFrame:
