@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +83,8 @@ def exclusive_prefix_sums(df: DataFrame, order_col: str, cols: Sequence[str]) ->
     """Add ``<c>_below``: the sum of ``c`` over rows with a smaller ``order_col``.
 
     ``df`` must hold each ``order_col`` value once (it is an aggregate by it).
-    The values are cut into buckets at approximate quantiles; each bucket's
+    The values are cut into buckets at approximate quantiles (a binary search
+    per value with MLlib's ``Bucketizer``); each bucket's
     running sums come from a window partitioned by bucket, and the totals of
     earlier buckets (one number per bucket, a bounded table) are broadcast and
     added. Returns the table and the column totals.
@@ -94,11 +96,12 @@ def exclusive_prefix_sums(df: DataFrame, order_col: str, cols: Sequence[str]) ->
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = sorted(set(df.agg(F.percentile_approx(order_col, probs, 10_000)).first()[0]))
-        bound_arr = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(bound_arr, lambda b: b <= F.col(order_col)))
+        splits = [-math.inf, *[float(b) for b in bounds], math.inf]
+        bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket_d")
+        bucketed = bucketizer.transform(df.withColumn(order_col, F.col(order_col).cast("double")))
+        bucketed = bucketed.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d")
     else:
-        bucket = F.lit(0)
-    bucketed = df.withColumn("_bucket", bucket.cast("int"))
+        bucketed = df.withColumn("_bucket", F.lit(0))
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(c) for c in cols]).collect()
     totals = sorted(totals, key=lambda r: r["_bucket"])
     running = {c: 0 for c in cols}

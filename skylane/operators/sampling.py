@@ -29,26 +29,27 @@ def split_rows(df: DataFrame, train: float = 0.8, seed: int = 42, split_col: str
     its copy number, so the multiset of (row, split) depends only on the input
     multiset and the seed, never on row order or partitioning. To number the
     copies without putting a heavily repeated row into one task, identical rows
-    are first counted (a map-side combined aggregate), then each distinct row is
-    cut into chunks of at most ``COPY_CHUNK`` copies, and the chunks are spread
-    over tasks before the copies are regenerated.
+    are first counted (a map-side combined aggregate). A row with more than
+    ``COPY_CHUNK`` copies is cut into chunks that are spread over tasks before
+    its copies are regenerated, so only such rows pay a second shuffle.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count("*").alias("_k"))
-    chunks = counted.select(
-        *cols,
-        "_k",
-        F.explode(F.sequence(F.lit(0), ((F.col("_k") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"),
+
+    def regenerate(rows, first, last):
+        return rows.select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
+
+    # Rows with at most one chunk of copies are regenerated where the
+    # aggregation left them; only heavier rows are cut into chunks and spread.
+    light = regenerate(counted.where(F.col("_k") <= COPY_CHUNK), F.lit(1).cast("long"), F.col("_k"))
+    heavy = (
+        counted.where(F.col("_k") > COPY_CHUNK)
+        .select(*cols, "_k", F.explode(F.sequence(F.lit(0), ((F.col("_k") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"))
+        .repartition(*cols, "_chunk")
     )
-    spread = chunks.repartition(*cols, "_chunk")
-    copies = spread.select(
-        *cols,
-        F.explode(
-            F.sequence(
-                F.col("_chunk") * COPY_CHUNK + 1,
-                F.least(F.col("_k"), (F.col("_chunk") + 1) * COPY_CHUNK),
-            )
-        ).alias("_copy"),
+    heavy = regenerate(
+        heavy, F.col("_chunk") * COPY_CHUNK + 1, F.least(F.col("_k"), (F.col("_chunk") + 1) * COPY_CHUNK)
     )
+    copies = light.unionByName(heavy)
     u = unit_draw(null_safe_row_hash(cols, F.col("_copy"), seed=seed))
     return copies.select(*cols, F.when(u < F.lit(train), "train").otherwise("test").alias(split_col))
