@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylane.functions.columns import count_where
 
 
 def delay_histogram(df: DataFrame, column: str = "dep_delay", bins: int = 20) -> DataFrame:
@@ -175,10 +174,3 @@ def approx_distinct_pairs(
         )
     )
 
-
-def count_complete(df: DataFrame, *cols: str):
-    """Number of rows where all ``cols`` are not NULL, as a column expression."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return count_where(cond)

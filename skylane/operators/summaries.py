@@ -8,10 +8,10 @@ group keys; summaries over prepared rows note where they keep them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylane.functions.columns import count_where, is_late, ratio, weekday_name
+from skylane.functions.columns import carrier_normal_form, count_where, is_late, ratio, weekday_name
 
 
 def delay_by_calendar(prepared: DataFrame) -> DataFrame:
@@ -140,8 +140,6 @@ def top_origin_airports(by_origin: DataFrame, k: int = 10, min_flights: int = 10
         .orderBy(*order)
         .limit(k)
     )
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "origin_airport_id",
@@ -237,3 +235,46 @@ def monthly_delay_trend(prepared: DataFrame) -> DataFrame:
             F.countDistinct("carrier").alias("n_carriers"),
         )
     )
+
+
+def delay_by_normalized_carrier(prepared: DataFrame) -> DataFrame:
+    """Carrier summary with case and white-space variants of a code merged.
+
+    Raw codes such as ``'AB'``, ``'ab'`` and ``' AB '`` are one airline; grouping
+    by the normal form (trimmed, upper case) gives one row per airline, with the
+    number of raw variants merged into it.
+    """
+    return (
+        prepared.where(F.col("carrier").isNotNull())
+        .withColumn("carrier_code", carrier_normal_form("carrier"))
+        .groupBy("carrier_code")
+        .agg(
+            F.countDistinct("carrier").alias("n_variants"),
+            F.count("*").alias("n_flights"),
+            F.avg("dep_delay").alias("avg_dep_delay"),
+            F.avg("arr_delay").alias("avg_arr_delay"),
+            ratio(count_where(is_late()), F.count("*")).alias("late_rate"),
+        )
+    )
+
+
+def late_share_by_origin(prepared: DataFrame) -> DataFrame:
+    """Each origin airport's share of all late arrivals, and its own late rate.
+
+    The network total is a single aggregate fetched as one scalar, so the
+    per-airport table is never funnelled through one task.
+    """
+    per_origin = prepared.groupBy("origin_airport_id").agg(
+        F.any_value("name").alias("name"),
+        F.count("*").alias("n_flights"),
+        count_where(is_late()).alias("n_late"),
+    )
+    total_late = prepared.agg(count_where(is_late()).alias("n")).first()["n"]
+    return per_origin.select(
+        "origin_airport_id",
+        "name",
+        "n_flights",
+        "n_late",
+        ratio(F.col("n_late"), F.lit(total_late)).alias("share_of_late"),
+        ratio(F.col("n_late"), F.col("n_flights")).alias("late_rate"),
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from skylane.plans import preparation
 from skylane.sources import feed as feedlib
-from skylane.sources.schemas import FLIGHT_COLUMNS
+from skylane.sources.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from skylane.sources.store import TableStore, new_version
 
 FLIGHT_ROWS_TABLE = "flight_rows"
@@ -204,8 +204,6 @@ class IncrementalFeedLoad:
 
 
 def _typed_schema() -> T.StructType:
-    from skylane.sources.schemas import FLIGHTS_SCHEMA
-
     return T.StructType(
         [*FLIGHTS_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()), T.StructField("received_at", T.TimestampType())]
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skylane.operators import distributions, joins, sampling, summaries
+from skylane.operators import distributions, joins, sampling, scaling, summaries
 from skylane.plans import preparation, training
 from skylane.sources.store import TableStore
 
@@ -59,8 +59,6 @@ def chart_tables_export(flights: DataFrame, airports: DataFrame, store: TableSto
     Four tables use all raw flights. The 10% sample is drawn once, written, and
     read back for the four sampled tables, so they all see the same rows.
     """
-    from skylane.operators import scaling
-
     store.replace(distributions.delay_points_by_day(flights), "delay_points_by_day")
     store.replace(distributions.delay_histogram(flights, "dep_delay", 20), "dep_delay_histogram")
     store.replace(summaries.delay_by_weekday(flights), "delay_by_weekday")

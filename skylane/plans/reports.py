@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane import session
+from skylane.functions.columns import late_label_nullable
 from skylane.operators import (
     cleaning,
     distributions,
@@ -23,13 +24,11 @@ from skylane.operators import (
     scaling,
     summaries,
 )
-from skylane.plans import feed_load, jobs, training
+from skylane.plans import feed_load, jobs, preparation, training
 from skylane.sources import feed as feedlib
-from skylane.plans import preparation
 from skylane.sources.readers import read_airports, read_feed, read_flights
-from skylane.sources.schemas import FEATURE_INPUTS, FLIGHT_COLUMNS
+from skylane.sources.schemas import FEATURE_INPUTS
 from skylane.sources.store import TableStore
-from skylane.functions.columns import late_label_nullable
 
 
 def _store(spark: SparkSession, job: str, tables_dir: str) -> TableStore:
@@ -414,3 +413,11 @@ def daily_delay_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chart_tables_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "chart_tables_export", tables_dir)
     return jobs.chart_tables_export(read_flights(spark, tables_dir), read_airports(spark, tables_dir), store)
+
+
+def delay_by_normalized_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.delay_by_normalized_carrier(_prepared(spark, tables_dir))
+
+
+def late_share_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.late_share_by_origin(_prepared(spark, tables_dir))

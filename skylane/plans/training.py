@@ -11,13 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylane.operators import features, metrics, models, sampling
+from skylane.operators.joins import broadcast_if_small
 from skylane.sources.store import TableStore, new_version
 
 METRIC_SCHEMA = "model string, split string, metric string, value double"
@@ -164,9 +165,6 @@ def departure_delay_model(flights: DataFrame, seed: int = 42, smoothing: float =
     per-value aggregates joined back to the rows; arrival delay is not used.
     Reports rmse, mae and the rmse of always predicting the training mean.
     """
-    from skylane.operators.joins import broadcast_if_small
-    from pyspark.ml.feature import VectorAssembler
-
     spark = flights.sparkSession
     cond = F.col("dep_delay").isNotNull()
     for c in DEPARTURE_INPUTS:
@@ -187,8 +185,6 @@ def departure_delay_model(flights: DataFrame, seed: int = 42, smoothing: float =
     assembled = VectorAssembler(inputCols=enc_cols, outputCol="features").transform(encoded).select(
         "split", F.col("dep_delay").cast("double").alias("y"), "features"
     ).checkpoint(eager=True)
-    from pyspark.ml.regression import LinearRegression
-
     model = LinearRegression(featuresCol="features", labelCol="y", predictionCol="pred", solver="normal").fit(
         assembled.where(F.col("split") == "train")
     )
