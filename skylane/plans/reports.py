@@ -7,11 +7,12 @@ write tables keep them in the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane import session
-from skylane.functions.columns import late_label_nullable
+from skylane.functions.columns import late_label, late_label_nullable, weekday_name
 from skylane.operators import (
     cleaning,
     distributions,
@@ -19,6 +20,7 @@ from skylane.operators import (
     features,
     joins,
     metrics,
+    models,
     quality,
     sampling,
     scaling,
@@ -26,9 +28,10 @@ from skylane.operators import (
 )
 from skylane.plans import feed_load, jobs, preparation, training
 from skylane.sources import feed as feedlib
-from skylane.sources.readers import read_airports, read_feed, read_flights
-from skylane.sources.schemas import FEATURE_INPUTS
-from skylane.sources.store import TableStore
+from skylane.sources.readers import csv_scan as csv_scan_reader
+from skylane.sources.readers import read_airports, read_feed, read_flights, write_csv
+from skylane.sources.schemas import CSV_HEADER, FEATURE_INPUTS, FLIGHTS_SCHEMA
+from skylane.sources.store import TableStore, new_version
 
 
 def _store(spark: SparkSession, job: str, tables_dir: str) -> TableStore:
@@ -421,3 +424,71 @@ def delay_by_normalized_carrier(spark: SparkSession, tables_dir: str) -> DataFra
 
 def late_share_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.late_share_by_origin(_prepared(spark, tables_dir))
+
+
+# -- single operators over whole tables -------------------------------------------------------
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round trip of flights through headed CSV files read with the declared schema."""
+    store = _store(spark, "csv_scan", tables_dir)
+    version = new_version()
+    path = store.version_path("flights_csv", version)
+    write_csv(read_flights(spark, tables_dir).toDF(*CSV_HEADER), path)
+    store.commit("flights_csv", version, n_rows=0)
+    return csv_scan_reader(spark, path, FLIGHTS_SCHEMA)
+
+
+def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights written to a new Parquet table version and read back."""
+    store = _store(spark, "parquet_sink", tables_dir)
+    store.replace(read_flights(spark, tables_dir), "flights_copy")
+    return store.read("flights_copy")
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.row_count(read_flights(spark, tables_dir))
+
+
+def drop_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.drop_duplicates(read_flights(spark, tables_dir))
+
+
+def filter_calendar_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.filter_calendar_bounds(read_flights(spark, tables_dir))
+
+
+def fill_missing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.fill_missing_delay(read_flights(spark, tables_dir), ["arr_delay"], 0)
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.project_columns(read_flights(spark, tables_dir), FEATURE_INPUTS)
+
+
+def label_null_as_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    f = read_flights(spark, tables_dir)
+    return f.select(*FEATURE_INPUTS, late_label("arr_delay").alias("label"))
+
+
+def weekday_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_flights(spark, tables_dir).withColumn("day_name", weekday_name("day_of_week"))
+
+
+def join_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return joins.join_airports(read_flights(spark, tables_dir), read_airports(spark, tables_dir), "origin")
+
+
+def linear_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every model feature row under the least-squares model fitted on them."""
+    rows = training.model_feature_rows(read_flights(spark, tables_dir))
+    scored = models.linear_score(models.linear_fit(rows), rows)
+    return scored.select("label", vector_to_array("features").alias("features"), "score", "prediction")
+
+
+def threshold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _scored(spark, tables_dir)
+
+
+def confusion_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.confusion_cells(_scored(spark, tables_dir))

@@ -38,7 +38,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     without one Spark infers types with an extra pass over the files. A flights
     CSV written with the delivered header is renamed to the library's columns.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if schema is None:
         df = reader.option("inferSchema", True).csv(path)
     else:
@@ -49,5 +49,15 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as headed CSV into a new folder (fails if it exists)."""
-    df.write.option("header", True).csv(path)
+    """Write a table as headed CSV into a new folder (fails if it exists).
+
+    Leading and trailing spaces are kept, so text such as padded carrier codes
+    survives a round trip.
+    """
+    (
+        df.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .mode("errorifexists")
+        .csv(path)
+    )
