@@ -1,7 +1,8 @@
 """Loading the delivered flight files: one-shot batch ingest and run-by-run loads.
 
-The incremental load is append-only. Every run writes its decoded rows, its
-rejected lines and the deliveries it saw into folders named by a fresh run id,
+The incremental load is append-only. Every run writes its decoded lines (typed
+rows and rejected lines with their reasons) and the deliveries it saw into
+folders named by a fresh run id,
 and only then appends one row to the run log. The current table is the rows of
 committed runs that belong to the latest loaded delivery of their file. A run
 stopped at any point leaves no committed trace, so the next run starts again
@@ -23,6 +24,7 @@ from skylane.sources.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 from skylane.sources.store import TableStore, new_version
 
 FLIGHT_ROWS_TABLE = "flight_rows"
+DECODED_TABLE = "decoded_lines"
 QUARANTINE_TABLE = "quarantine"
 FEED_PREPARED_TABLE = "feed_prepared_flights"
 
@@ -30,9 +32,12 @@ FEED_PREPARED_TABLE = "feed_prepared_flights"
 def run_batch_ingest(feed: DataFrame, store: TableStore) -> DataFrame:
     """Decode the latest delivery of every file; store typed rows and rejected lines.
 
-    Returns the stored typed rows (read back from the written table).
+    Lines are decoded once into the ``decoded_lines`` table; the typed rows and
+    the quarantine are then cheap filters over those files. Returns the stored
+    typed rows.
     """
-    decoded = feedlib.decode_lines(feedlib.latest_lines(feed))
+    store.replace(feedlib.decode_lines(feedlib.latest_lines(feed)), DECODED_TABLE)
+    decoded = store.read(DECODED_TABLE)
     store.replace(feedlib.rejected_lines(decoded), QUARANTINE_TABLE)
     store.replace(feedlib.typed_rows(decoded), FLIGHT_ROWS_TABLE)
     return store.read(FLIGHT_ROWS_TABLE)
@@ -138,16 +143,14 @@ class IncrementalFeedLoad:
         return run_id, self.write_run(new, run_id, batch_id=run_id)
 
     def write_run(self, new: DataFrame, run_id: str, batch_id: str) -> dict:
-        """Write one run's deliveries, decoded rows, rejected lines and per-delivery
-        daily carrier partial sums into folders of ``run_id``; nothing is visible
-        until ``commit``."""
-        seen = feedlib.deliveries(new)
-        seen.write.mode("errorifexists").parquet(self._path("deliveries", run_id))
-        decoded = feedlib.decode_lines(new)
-        feedlib.rejected_lines(decoded).write.mode("errorifexists").parquet(self._path("quarantine", run_id))
-        typed = feedlib.typed_rows(decoded)
-        typed.write.mode("errorifexists").parquet(self._path("rows", run_id))
-        daily_partials(self.spark.read.parquet(self._path("rows", run_id))).write.mode("errorifexists").parquet(self._path("partials", run_id))
+        """Write one run's deliveries, decoded lines and per-delivery daily carrier
+        partial sums into folders of ``run_id``; nothing is visible until
+        ``commit``. Lines are decoded once; rows and rejected lines are filters
+        over the decoded files."""
+        feedlib.deliveries(new).write.mode("errorifexists").parquet(self._path("deliveries", run_id))
+        feedlib.decode_lines(new).write.mode("errorifexists").parquet(self._path("lines", run_id))
+        decoded = self.spark.read.parquet(self._path("lines", run_id))
+        daily_partials(feedlib.typed_rows(decoded)).write.mode("errorifexists").parquet(self._path("partials", run_id))
         written = self.spark.read.parquet(self._path("deliveries", run_id))
         hi = written.agg(F.count("*").alias("n"), F.max("received_at").alias("hi")).first()
         return {"batch_id": batch_id, "high_water": hi["hi"], "n_deliveries": int(hi["n"])}
@@ -176,10 +179,10 @@ class IncrementalFeedLoad:
 
     def current(self) -> DataFrame:
         """Rows of committed runs that belong to the latest loaded delivery of their file."""
-        rows = self._committed("rows")
-        if rows is None:
+        lines = self._committed("lines")
+        if lines is None:
             return self.spark.createDataFrame([], _typed_schema())
-        return rows.join(self.latest_loaded(), feedlib.DELIVERY, "left_semi").select(*feedlib.TYPED_COLUMNS)
+        return feedlib.typed_rows(lines.join(self.latest_loaded(), feedlib.DELIVERY, "left_semi"))
 
     def latest_loaded(self) -> DataFrame:
         return self._committed("deliveries").groupBy("file_name").agg(F.max("received_at").alias("received_at"))
@@ -198,9 +201,11 @@ class IncrementalFeedLoad:
         )
 
     def quarantine(self) -> DataFrame:
-        """Rejected lines of committed runs, tagged with their run id."""
-        q = self._committed("quarantine")
-        return q if q is not None else self.spark.createDataFrame([], "file_name string, line_no int, received_at timestamp, line string, reason string, run_id string")
+        """Rejected lines of committed runs, with the run that loaded them."""
+        lines = self._committed("lines")
+        if lines is None:
+            return self.spark.createDataFrame([], "file_name string, line_no int, received_at timestamp, line string, reason string, run_id string")
+        return lines.where(F.col("kind") == "rejected").select(*feedlib.REJECT_COLUMNS, "run_id")
 
 
 def _typed_schema() -> T.StructType:
