@@ -8,8 +8,6 @@ parameters and scalar metrics reach the driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -99,6 +97,3 @@ def tree_description(model: DecisionTreeClassificationModel) -> list[tuple[str,
     imp = model.featureImportances.toArray()
     return [(name, float(imp[i]) if i < len(imp) else 0.0, model.depth, model.numNodes) for i, name in enumerate(FEATURE_COLUMNS)]
 
-
-def nan_to_none(x: float | None) -> float | None:
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else x
