@@ -10,11 +10,6 @@ from skylane.sources.schemas import FLIGHTS_SCHEMA
 from skylane.sources.store import TableStore
 
 
-def _majority_share(rows, split):
-    part = rows.where(F.col("split") == split)
-    r = part.agg(F.avg("label")).first()[0]
-    return max(r, 1 - r)
-
 
 def test_train_and_evaluate_meets_bounds(spark, sf01):
     flights = read_flights(spark, sf01)
@@ -89,3 +84,23 @@ def test_tree_predictions_columns(spark, sf001):
     assert df.columns == ["label", "raw_0", "raw_1", "probability_1", "prediction"]
     r = df.first()
     assert r["probability_1"] == pytest.approx(r["raw_1"] / (r["raw_0"] + r["raw_1"]))
+
+
+def test_tree_predicts_the_same_after_save_and_load(spark, sf001, scratch_dir):
+    from pyspark.ml.classification import DecisionTreeClassificationModel
+
+    fitted = training.fit_models(read_flights(spark, sf001))
+    path = f"{scratch_dir}/tree"
+    fitted.tree.write().save(path)
+    loaded = DecisionTreeClassificationModel.load(path)
+    a = sorted(tuple(r) for r in models.tree_score(fitted.tree, fitted.test).select("raw_0", "raw_1", "prediction").collect())
+    b = sorted(tuple(r) for r in models.tree_score(loaded, fitted.test).select("raw_0", "raw_1", "prediction").collect())
+    assert a == b
+
+
+def test_tree_beats_the_majority_class(spark, sf001):
+    fitted = training.fit_models(read_flights(spark, sf001))
+    scored = models.tree_score(fitted.tree, fitted.test)
+    share = fitted.test.agg(F.avg("label")).first()[0]
+    acc = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    assert acc > max(share, 1 - share)
