@@ -2,8 +2,7 @@
 
 The incremental load is append-only. Every run writes its decoded lines (typed
 rows and rejected lines with their reasons) and the deliveries it saw into
-folders named by a fresh run id,
-and only then appends one row to the run log. The current table is the rows of
+folders named by a fresh run id, and only then appends one row to the run log. The current table is the rows of
 committed runs that belong to the latest loaded delivery of their file. A run
 stopped at any point leaves no committed trace, so the next run starts again
 from the last committed arrival time: nothing is lost and nothing counts twice,
@@ -55,8 +54,9 @@ def run_feed_preparation(feed: DataFrame, airports: DataFrame, store: TableStore
     return store.read(FEED_PREPARED_TABLE)
 
 
-def daily_cutoffs(feed: DataFrame, every_days: int = 91) -> list[dt.datetime]:
-    """Run cut-off times every ``every_days`` days across the feed's arrival span.
+def run_cutoffs(feed: DataFrame, every_days: int = 91) -> list[dt.datetime]:
+    """Cut-off times for scheduled runs, every ``every_days`` days across the
+    feed's arrival span (each run loads what arrived up to its cut-off).
 
     Only the earliest and latest arrival times reach the driver.
     """

@@ -352,11 +352,15 @@ def feed_prepared_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the feed run by run (daily cut-offs) into a persistent table; return it."""
+    """Load the feed run by run into a persistent table; return the current rows.
+
+    Runs are cut every 91 days of arrival time and a last run takes the rest;
+    rerunning finds nothing new and returns the same rows.
+    """
     store = _store(spark, "incremental_feed_load", tables_dir)
     loader = feed_load.IncrementalFeedLoad(store)
     feed = read_feed(spark, tables_dir)
-    for cutoff in feed_load.daily_cutoffs(feed):
+    for cutoff in feed_load.run_cutoffs(feed):
         loader.run(feed, until=cutoff)
     loader.run(feed)
     return loader.current()

@@ -73,7 +73,7 @@ def _ingest_sql_matches(spark, df, tables_dir):
 def test_incremental_load_survives_a_stop(spark, sf001, scratch_dir):
     feed = read_feed(spark, sf001)
     loader = feed_load.IncrementalFeedLoad(TableStore(spark, f"{scratch_dir}/incremental"))
-    cutoffs = feed_load.daily_cutoffs(feed, every_days=60)
+    cutoffs = feed_load.run_cutoffs(feed, every_days=60)
     assert len(cutoffs) >= 2
     loader.run(feed, until=cutoffs[0])
     staged = loader.stage(feed, until=cutoffs[1])
