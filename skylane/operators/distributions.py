@@ -174,3 +174,22 @@ def approx_distinct_pairs(
         )
     )
 
+
+
+def route_delay_quantiles(prepared: DataFrame, min_flights: int = 50, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of arrival delay per route.
+
+    Only routes (origin, destination) with at least ``min_flights`` flights are
+    kept. One mergeable quantile sketch per route, so a busy hub route costs no
+    more memory than a quiet one; rank error at most ``1 / accuracy``.
+    """
+    q = F.percentile_approx("arr_delay", [0.5, 0.9], accuracy)
+    out = (
+        prepared.where(F.col("arr_delay").isNotNull())
+        .groupBy("origin_airport_id", "dest_airport_id")
+        .agg(F.count("*").alias("n_flights"), q.alias("_q"))
+        .where(F.col("n_flights") >= min_flights)
+    )
+    return out.select(
+        "origin_airport_id", "dest_airport_id", "n_flights", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
+    )

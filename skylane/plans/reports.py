@@ -496,3 +496,7 @@ def threshold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confusion_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.confusion_cells(_scored(spark, tables_dir))
+
+
+def route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.route_delay_quantiles(_prepared(spark, tables_dir))

@@ -81,3 +81,18 @@ def test_approx_distinct_routes_within_bound(spark, sf01, pdf):
             assert r["n_routes"] == e
         else:
             assert np.floor(0.95 * e) <= r["n_routes"] <= np.ceil(1.05 * e)
+
+
+def test_route_quantiles_within_rank_bound(spark, sf01):
+    from skylane.plans import reports
+
+    got = reports.route_delay_quantiles(spark, sf01).collect()
+    prepared = reports.prepare_flights(spark, sf01).select("origin_airport_id", "dest_airport_id", "arr_delay").toPandas()
+    groups = {k: np.sort(g["arr_delay"].to_numpy()) for k, g in prepared.groupby(["origin_airport_id", "dest_airport_id"])}
+    assert {(r["origin_airport_id"], r["dest_airport_id"]) for r in got} == {k for k, v in groups.items() if len(v) >= 50}
+    for r in got:
+        v = groups[(r["origin_airport_id"], r["dest_airport_id"])]
+        n = len(v)
+        for p, name in ((0.5, "p50"), (0.9, "p90")):
+            lo, hi = np.searchsorted(v, r[name], "left") + 1, np.searchsorted(v, r[name], "right")
+            assert lo <= hi and hi >= p * n - (0.01 * n + 1) and lo <= p * n + (0.01 * n + 1)
