@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylane.functions.columns import count_where
+from skylane.operators.joins import broadcast_if_small
 from skylane.sources import feed as feedlib
 from skylane.sources.schemas import CSV_HEADER_LINE, FLIGHT_COLUMNS
 
@@ -55,7 +56,7 @@ def redelivery_changes(feed: DataFrame) -> DataFrame:
         "_rank", F.row_number().over(Window.partitionBy("file_name").orderBy(F.col("received_at").desc()))
     ).withColumn("n_deliveries", F.count("*").over(Window.partitionBy("file_name")))
     pairs = ranked.where((F.col("n_deliveries") >= 2) & (F.col("_rank") <= 2))
-    lines = feed.join(pairs.select(*feedlib.DELIVERY, "_rank"), feedlib.DELIVERY)
+    lines = feed.join(broadcast_if_small(pairs.select(*feedlib.DELIVERY, "_rank")), feedlib.DELIVERY)
     decoded = feedlib.decode_lines(lines).where(F.col("kind") == "valid")
     vals = F.struct(*FLIGHT_COLUMNS)
     last = decoded.where(F.col("_rank") == 1).select("file_name", "line_no", vals.alias("l"))

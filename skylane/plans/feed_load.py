@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skylane.operators.joins import broadcast_if_small
 from skylane.plans import preparation
 from skylane.sources import feed as feedlib
 from skylane.sources.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
@@ -182,7 +183,8 @@ class IncrementalFeedLoad:
         lines = self._committed("lines")
         if lines is None:
             return self.spark.createDataFrame([], _typed_schema())
-        return feedlib.typed_rows(lines.join(self.latest_loaded(), feedlib.DELIVERY, "left_semi"))
+        latest = broadcast_if_small(self.latest_loaded())
+        return feedlib.typed_rows(lines.join(latest, feedlib.DELIVERY, "left_semi"))
 
     def latest_loaded(self) -> DataFrame:
         return self._committed("deliveries").groupBy("file_name").agg(F.max("received_at").alias("received_at"))
@@ -193,7 +195,7 @@ class IncrementalFeedLoad:
         partials = self._committed("partials")
         if partials is None:
             return self.spark.createDataFrame([], "flight_date date, carrier string, n_flights bigint, n_late bigint, avg_arr_delay double")
-        current = partials.join(self.latest_loaded(), feedlib.DELIVERY, "left_semi")
+        current = partials.join(broadcast_if_small(self.latest_loaded()), feedlib.DELIVERY, "left_semi")
         return current.groupBy("flight_date", "carrier").agg(
             F.sum("n").cast("long").alias("n_flights"),
             F.sum("n_late").cast("long").alias("n_late"),

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylane.operators.joins import broadcast_if_small
 from skylane.sources.schemas import CSV_HEADER_LINE, FLIGHT_COLUMNS
 
 N_FIELDS = 8
@@ -132,11 +133,13 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
 def latest_lines(feed: DataFrame) -> DataFrame:
     """Lines of the latest delivery of each file name only.
 
-    The latest arrival time per file is a two-phase aggregate; the semi join on
-    the delivery key lets adaptive execution broadcast the small delivery table
-    or split a huge file's partition.
+    The latest arrival time per file is a two-phase aggregate over two columns.
+    It holds one row per file, so it is broadcast when a bounded count shows it
+    small, and the lines are filtered where they are read, without a shuffle;
+    above the bound the semi join shuffles and adaptive execution splits huge
+    files' partitions.
     """
-    return feed.join(latest_deliveries(feed), DELIVERY, "left_semi")
+    return feed.join(broadcast_if_small(latest_deliveries(feed)), DELIVERY, "left_semi")
 
 
 def file_carrier(file_name: Column) -> Column:

@@ -28,3 +28,21 @@ def test_no_report_evaluates_python_per_row(spark, sf001):
     for name in ("delay_by_calendar", "arrival_box_stats", "quarantine_flight_lines", "score_roc_curve", "split_flights"):
         plan = _plan(getattr(reports, name)(spark, sf001))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_latest_delivery_filter_is_a_broadcast_semi_join(spark, sf001):
+    from skylane.sources import feed as feedlib
+    from skylane.sources.readers import read_feed
+
+    plan = _plan(feedlib.latest_lines(read_feed(spark, sf001)))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_stored_table_commit_is_invisible_until_done(spark, scratch_dir):
+    from skylane.sources.store import TableStore
+
+    store = TableStore(spark, f"{scratch_dir}/s")
+    version = store.write_version(spark.range(4), "t")
+    assert not store.exists("t")
+    store.commit("t", version)
+    assert store.read("t").count() == 4
