@@ -184,10 +184,21 @@ class IncrementalFeedLoad:
         if lines is None:
             return self.spark.createDataFrame([], _typed_schema())
         latest = broadcast_if_small(self.latest_loaded())
-        return feedlib.typed_rows(lines.join(latest, feedlib.DELIVERY, "left_semi"))
+        return feedlib.typed_rows(lines.join(latest, [*feedlib.DELIVERY, "run_id"], "left_semi"))
 
     def latest_loaded(self) -> DataFrame:
-        return self._committed("deliveries").groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+        """``(file_name, received_at, run_id)``: the latest loaded delivery of each
+        file and the one committed run whose rows stand for it.
+
+        When a delivery was loaded by more than one committed run (two runs
+        racing over the same arrivals), only the earliest run counts, so the
+        view never doubles rows.
+        """
+        runs = self._committed("deliveries").groupBy(*feedlib.DELIVERY).agg(F.min("run_id").alias("run_id"))
+        latest = runs.groupBy("file_name").agg(
+            F.max_by(F.struct("received_at", "run_id"), "received_at").alias("_d")
+        )
+        return latest.select("file_name", "_d.received_at", "_d.run_id")
 
     def daily_carrier_delay(self) -> DataFrame:
         """Per (flight_date, carrier): rows, late rows and mean arrival delay over
@@ -195,7 +206,7 @@ class IncrementalFeedLoad:
         partials = self._committed("partials")
         if partials is None:
             return self.spark.createDataFrame([], "flight_date date, carrier string, n_flights bigint, n_late bigint, avg_arr_delay double")
-        current = partials.join(broadcast_if_small(self.latest_loaded()), feedlib.DELIVERY, "left_semi")
+        current = partials.join(broadcast_if_small(self.latest_loaded()), [*feedlib.DELIVERY, "run_id"], "left_semi")
         return current.groupBy("flight_date", "carrier").agg(
             F.sum("n").cast("long").alias("n_flights"),
             F.sum("n_late").cast("long").alias("n_late"),

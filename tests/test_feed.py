@@ -121,3 +121,15 @@ def test_replayed_stream_batch_counts_once(spark, sf001, scratch_dir):
     sink.write_batch(feed, 0)
     sink.write_batch(feed, 0)
     _ingest_sql_matches(spark, sink.rows(), sf001)
+
+
+def test_deliveries_loaded_by_two_committed_runs_count_once(spark, sf001, scratch_dir):
+    feed = read_feed(spark, sf001)
+    loader = feed_load.IncrementalFeedLoad(TableStore(spark, f"{scratch_dir}/race"))
+    first = loader.stage(feed)
+    second = loader.stage(feed)
+    loader.commit(*first)
+    loader.commit(*second)
+    _ingest_sql_matches(spark, loader.current(), sf001)
+    ok, msg = compare(loader.daily_carrier_delay(), oracles.reference_sql("stream_daily_carrier_delay"), sf001)
+    assert ok, msg
