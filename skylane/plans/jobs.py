@@ -1,16 +1,17 @@
 """Multi-table jobs: the scheduled daily run and the chart export.
 
 Each writes its tables through a ``TableStore``: every table is written to a
-new version and committed when complete, so a rerun, or a restart after a stop
-midway, leaves the same current tables and returns the same counts. Steps that
-feed later steps read back the written table instead of recomputing lineage.
+new version and the job commits all of them in one step at the end, so a
+rerun, or a restart after a stop midway, leaves the same current tables and
+returns the same counts. Steps that feed later steps read back the written
+version instead of recomputing lineage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skylane.operators import distributions, joins, sampling, scaling, summaries
+from skylane.operators import distributions, joins, quality, sampling, scaling, summaries
 from skylane.plans import preparation, training
 from skylane.sources.store import TableStore
 
@@ -29,15 +30,27 @@ def daily_delay_run(flights: DataFrame, airports: DataFrame, store: TableStore)
     """Prepare flights, write the five summaries of the prepared rows, train and
     evaluate both models on the prepared rows and write their metrics.
 
-    Returns ``table_name, n_rows`` for the seven written tables.
+    Every table is written to a new version first and all are committed together
+    at the end, so readers never see new summaries next to an old prepared
+    table, and a run stopped midway leaves the previous set in place. Returns
+    ``table_name, n_rows`` for the seven tables.
     """
-    prepared = preparation.run_preparation(flights, airports, store)
-    store.replace(summaries.delay_by_calendar(prepared), "delay_by_calendar")
-    store.replace(summaries.delay_by_weekday(prepared), "delay_by_weekday")
-    store.replace(summaries.delay_by_city(prepared), "delay_by_city")
-    store.replace(summaries.delay_by_carrier(prepared), "delay_by_carrier")
-    store.replace(summaries.delay_by_weekday_carrier(prepared), "delay_by_weekday_carrier")
-    store.replace(training.train_and_evaluate(prepared), "model_metrics")
+    versions = {
+        preparation.NULL_PROFILE_TABLE: store.write_version(quality.column_profile(flights), preparation.NULL_PROFILE_TABLE)
+    }
+    versions["prepared_flights"] = store.write_version(preparation.prepare_flights(flights, airports), "prepared_flights")
+    prepared = store.read_version("prepared_flights", versions["prepared_flights"])
+    summaries_of = {
+        "delay_by_calendar": summaries.delay_by_calendar,
+        "delay_by_weekday": summaries.delay_by_weekday,
+        "delay_by_city": summaries.delay_by_city,
+        "delay_by_carrier": summaries.delay_by_carrier,
+        "delay_by_weekday_carrier": summaries.delay_by_weekday_carrier,
+    }
+    for name, summary in summaries_of.items():
+        versions[name] = store.write_version(summary(prepared), name)
+    versions["model_metrics"] = store.write_version(training.train_and_evaluate(prepared), "model_metrics")
+    store.commit_all(versions)
     return store.table_counts(DAILY_TABLES)
 
 
@@ -54,23 +67,26 @@ CHART_TABLES = [
 
 
 def chart_tables_export(flights: DataFrame, airports: DataFrame, store: TableStore, seed: int = 42) -> DataFrame:
-    """Write every table behind the delay charts.
+    """Write every table behind the delay charts, committing them together.
 
     Four tables use all raw flights. The 10% sample is drawn once, written, and
     read back for the four sampled tables, so they all see the same rows.
     """
-    store.replace(distributions.delay_points_by_day(flights), "delay_points_by_day")
-    store.replace(distributions.delay_histogram(flights, "dep_delay", 20), "dep_delay_histogram")
-    store.replace(summaries.delay_by_weekday(flights), "delay_by_weekday")
-    store.replace(distributions.delay_pair_density(flights, 1), "delay_pair_density")
-    store.replace(sampling.sample_rows(flights, 0.1, seed), "flight_sample")
-    sample = joins.join_airports(store.read("flight_sample"), airports, "origin")
-    store.replace(summaries.delay_by_city(sample), "delay_by_city")
-    store.replace(summaries.delay_by_carrier(sample), "delay_by_carrier")
-    by_carrier = store.read("delay_by_carrier")
-    store.replace(
-        scaling.scale_by_shared_max(by_carrier, ["avg_dep_delay", "avg_arr_delay"], names=["dep_scaled", "arr_scaled"]),
-        "carrier_delay_shared_scale",
+    versions = {
+        "delay_points_by_day": store.write_version(distributions.delay_points_by_day(flights), "delay_points_by_day"),
+        "dep_delay_histogram": store.write_version(distributions.delay_histogram(flights, "dep_delay", 20), "dep_delay_histogram"),
+        "delay_by_weekday": store.write_version(summaries.delay_by_weekday(flights), "delay_by_weekday"),
+        "delay_pair_density": store.write_version(distributions.delay_pair_density(flights, 1), "delay_pair_density"),
+        "flight_sample": store.write_version(sampling.sample_rows(flights, 0.1, seed), "flight_sample"),
+    }
+    sample = joins.join_airports(store.read_version("flight_sample", versions["flight_sample"]), airports, "origin")
+    versions["delay_by_city"] = store.write_version(summaries.delay_by_city(sample), "delay_by_city")
+    versions["delay_by_carrier"] = store.write_version(summaries.delay_by_carrier(sample), "delay_by_carrier")
+    by_carrier = store.read_version("delay_by_carrier", versions["delay_by_carrier"])
+    shared = scaling.scale_by_shared_max(
+        by_carrier, ["avg_dep_delay", "avg_arr_delay"], names=["dep_scaled", "arr_scaled"]
     )
-    store.replace(summaries.delay_by_weekday_carrier(sample), "delay_by_weekday_carrier")
+    versions["carrier_delay_shared_scale"] = store.write_version(shared, "carrier_delay_shared_scale")
+    versions["delay_by_weekday_carrier"] = store.write_version(summaries.delay_by_weekday_carrier(sample), "delay_by_weekday_carrier")
+    store.commit_all(versions)
     return store.table_counts(CHART_TABLES)

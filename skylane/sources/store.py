@@ -70,6 +70,22 @@ class TableStore:
         )
         return int(n_rows)
 
+    def commit_all(self, versions: dict[str, str]) -> dict[str, int]:
+        """Make several written versions current at once, with one log append.
+
+        The append is a single file, so readers see either all of the new
+        tables or none of them; returns each table's row count.
+        """
+        counts = {name: int(self.read_version(name, v).count()) for name, v in versions.items()}
+        now = time.time_ns()
+        rows = [(name, v, counts[name], now) for name, v in versions.items()]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+        return counts
+
+    def read_version(self, name: str, version: str) -> DataFrame:
+        """A written version, committed or not (for the job that wrote it)."""
+        return self.spark.read.parquet(self.version_path(name, version))
+
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the new content of table ``name``; return its row count."""
         return self.commit(name, self.write_version(df, name, partition_by))
