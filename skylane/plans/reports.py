@@ -485,7 +485,7 @@ def join_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every model feature row under the least-squares model fitted on them."""
-    rows = training.model_feature_rows(read_flights(spark, tables_dir))
+    rows = training.model_feature_rows(read_flights(spark, tables_dir)).checkpoint(eager=True)
     scored = models.linear_score(models.linear_fit(rows), rows)
     return scored.select("label", vector_to_array("features").alias("features"), "score", "prediction")
 

@@ -30,7 +30,7 @@ class FittedModels:
     indexer: StringIndexerModel
     train: DataFrame
     test: DataFrame
-    linear: LinearRegressionModel
+    linear: LinearRegressionModel | None
     tree: DecisionTreeClassificationModel
 
 
@@ -48,12 +48,13 @@ def split_features(rows: DataFrame, indexer: StringIndexerModel | None = None, s
     return indexer, assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test")
 
 
-def fit_models(rows: DataFrame, seed: int = 42) -> FittedModels:
-    """Fit the linear model and the decision tree on the training split."""
+def fit_models(rows: DataFrame, seed: int = 42, linear: bool = True) -> FittedModels:
+    """Fit the linear model (unless ``linear`` is false) and the decision tree on
+    the training split."""
     indexer, train, test = split_features(rows, seed=seed)
-    linear = models.linear_fit(train)
+    linear_model = models.linear_fit(train) if linear else None
     tree = models.tree_fit(train, len(indexer.labels) + 1, seed=seed)
-    return FittedModels(indexer, train, test, linear, tree)
+    return FittedModels(indexer, train, test, linear_model, tree)
 
 
 def evaluate(fitted: FittedModels) -> DataFrame:
@@ -81,13 +82,14 @@ def train_and_evaluate(rows: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def tree_test_predictions(rows: DataFrame, seed: int = 42) -> DataFrame:
-    fitted = fit_models(rows, seed)
+    """Leaf class counts, class-1 probability and predicted class per test row."""
+    fitted = fit_models(rows, seed, linear=False)
     return models.tree_score(fitted.tree, fitted.test).select("label", "raw_0", "raw_1", "probability_1", "prediction")
 
 
 def decision_tree_model(rows: DataFrame, seed: int = 42) -> DataFrame:
     """Describe the fitted tree: per feature its importance, with depth and node count."""
-    fitted = fit_models(rows, seed)
+    fitted = fit_models(rows, seed, linear=False)
     spark = rows.sparkSession
     return spark.createDataFrame(
         models.tree_description(fitted.tree), "feature string, importance double, depth int, n_nodes int"
