@@ -3,7 +3,7 @@ late arrivals and carrier mismatches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylane.functions.columns import count_where
@@ -12,6 +12,15 @@ from skylane.sources import feed as feedlib
 from skylane.sources.schemas import CSV_HEADER_LINE, FLIGHT_COLUMNS
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def utc_midnight_micros(date: Column) -> Column:
+    """Microseconds since the epoch at 00:00 UTC of ``date``, whatever the
+    session time zone."""
+    return F.unix_date(date).cast("long") * F.lit(DAY_MICROS)
+
+
 def file_audit(feed: DataFrame) -> DataFrame:
     """One row per delivery, superseded ones included.
 
@@ -31,14 +40,14 @@ def file_audit(feed: DataFrame) -> DataFrame:
         count_where(F.col("kind") == "rejected").alias("n_rejected"),
     )
     latest = feedlib.latest_deliveries(feed).withColumnRenamed("received_at", "_latest")
-    end_of_day = F.to_timestamp(F.date_add(F.col("file_date"), 1))
+    end_of_day = utc_midnight_micros(F.date_add(F.col("file_date"), 1))
     return (
         per_delivery.join(latest, "file_name")
         .withColumn("superseded", F.col("received_at") < F.col("_latest"))
         .withColumn("file_date", feedlib.file_date(F.col("file_name")))
         .withColumn(
             "lag_hours",
-            F.floor((F.unix_micros("received_at") - F.unix_micros(end_of_day)) / F.lit(3_600_000_000)).cast("long"),
+            F.floor((F.unix_micros("received_at") - end_of_day) / F.lit(3_600_000_000)).cast("long"),
         )
         .select("file_name", "received_at", "n_lines", "has_header", "n_valid", "n_rejected", "superseded", "file_date", "lag_hours")
     )
@@ -87,9 +96,10 @@ def redelivery_changes(feed: DataFrame) -> DataFrame:
 def late_delivery_days(typed: DataFrame) -> DataFrame:
     """Per flight date: rows, rows arriving too late for that date's daily run
     (at or after 00:00 UTC two days later) and the largest whole-day lag."""
-    day_start = F.unix_micros(F.to_timestamp(F.col("flight_date")))
-    lag_days = F.floor((F.unix_micros("received_at") - day_start) / F.lit(86_400_000_000)).cast("int")
-    late = F.col("received_at") >= F.to_timestamp(F.date_add(F.col("flight_date"), 2))
+    day_start = utc_midnight_micros(F.col("flight_date"))
+    arrived = F.unix_micros("received_at")
+    lag_days = F.floor((arrived - day_start) / F.lit(DAY_MICROS)).cast("int")
+    late = arrived >= day_start + F.lit(2 * DAY_MICROS)
     return (
         typed.where(F.col("flight_date").isNotNull())
         .groupBy("flight_date")

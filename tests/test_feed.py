@@ -133,3 +133,23 @@ def test_deliveries_loaded_by_two_committed_runs_count_once(spark, sf001, scratc
     _ingest_sql_matches(spark, loader.current(), sf001)
     ok, msg = compare(loader.daily_carrier_delay(), oracles.reference_sql("stream_daily_carrier_delay"), sf001)
     assert ok, msg
+
+
+def test_arrival_lags_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from skylane.operators import feed_reports
+
+    feed = read_feed(spark, sf001)
+    typed = feedlib.typed_rows(feedlib.decode_lines(feedlib.latest_lines(feed)))
+
+    def both():
+        a = sorted(tuple(r) for r in feed_reports.late_delivery_days(typed).collect())
+        b = sorted(tuple(r)[:6] + tuple(r)[7:] for r in feed_reports.file_audit(feed).collect())
+        return a, [x[-1] for x in b]
+
+    before = both()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = both()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
