@@ -113,3 +113,31 @@ def carrier_mismatch(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("carrier").isNull() | (F.upper(F.col("carrier")) != fc)).select(
         "file_name", "line_no", "carrier", fc.alias("file_carrier")
     )
+
+
+def delivery_latency_by_carrier(feed: DataFrame) -> DataFrame:
+    """Per carrier named by the files: deliveries, redelivered ones and how late
+    they arrive, in whole hours after the end of the file's date.
+
+    Works on one row per delivery (a two-column aggregate of the lines), so the
+    quantiles are exact and cheap: median and 90th percentile interpolated, and
+    the largest lag.
+    """
+    per_delivery = feedlib.deliveries(feed).select("file_name", "received_at")
+    latest = feedlib.latest_deliveries(feed).withColumnRenamed("received_at", "_latest")
+    lag = F.floor(
+        (F.unix_micros("received_at") - utc_midnight_micros(F.date_add(feedlib.file_date(F.col("file_name")), 1)))
+        / F.lit(3_600_000_000)
+    ).cast("long")
+    rows = per_delivery.join(latest, "file_name").select(
+        feedlib.file_carrier(F.col("file_name")).alias("file_carrier"),
+        (F.col("received_at") < F.col("_latest")).alias("superseded"),
+        lag.alias("lag_hours"),
+    )
+    return rows.groupBy("file_carrier").agg(
+        F.count("*").alias("n_deliveries"),
+        count_where(F.col("superseded")).alias("n_superseded"),
+        F.percentile("lag_hours", 0.5).alias("median_lag_hours"),
+        F.percentile("lag_hours", 0.9).alias("p90_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"),
+    )

@@ -500,3 +500,7 @@ def confusion_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.route_delay_quantiles(_prepared(spark, tables_dir))
+
+
+def delivery_latency_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_reports.delivery_latency_by_carrier(read_feed(spark, tables_dir))
