@@ -7,6 +7,11 @@ committed runs that belong to the latest loaded delivery of their file. A run
 stopped at any point leaves no committed trace, so the next run starts again
 from the last committed arrival time: nothing is lost and nothing counts twice,
 and no file is ever deleted or overwritten.
+
+Left alone, the log grows with every delivery ever loaded, superseded ones
+included, and so does every read of the views. ``compact`` rewrites the current
+view as one run that names the batches it replaces; once it is committed,
+readers skip the replaced runs' folders by partition pruning.
 """
 
 from __future__ import annotations
@@ -169,24 +174,100 @@ class IncrementalFeedLoad:
         self.commit(*staged)
         return staged[0]
 
-    def _committed(self, name: str) -> DataFrame | None:
-        """Data of committed runs; a batch committed twice (a replayed stream
-        batch) counts once, through its latest run."""
-        runs = self.committed_runs().groupBy("batch_id").agg(F.max("run_id").alias("run_id")).select("run_id")
-        if runs.isEmpty():
+    def _replaced_batches(self) -> DataFrame | None:
+        """Batch ids replaced by committed compactions."""
+        try:
+            replaced = self.spark.read.option("basePath", self._path("replaced")).parquet(self._path("replaced"))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        committed = self.committed_runs().select("run_id")
+        return replaced.join(committed, "run_id", "left_semi").select("batch_id").distinct()
+
+    def included_runs(self) -> list[str]:
+        """Ids of the runs the views read: the latest run of every committed
+        batch (a replayed stream batch counts once), less the batches that a
+        committed compaction replaced.
+
+        One id per run reaches the driver; compaction keeps the list short.
+        """
+        runs = self.committed_runs().groupBy("batch_id").agg(F.max("run_id").alias("run_id"))
+        replaced = self._replaced_batches()
+        if replaced is not None:
+            runs = runs.join(replaced, "batch_id", "left_anti")
+        return sorted(r["run_id"] for r in runs.select("run_id").collect())
+
+    def _committed(self, name: str, runs: list[str] | None = None) -> DataFrame | None:
+        """Data of the included runs (``runs``, or looked up). The run id is
+        the partition column, so the filter prunes whole run folders."""
+        runs = self.included_runs() if runs is None else runs
+        if not runs:
             return None
         data = self.spark.read.option("basePath", self._path(name)).parquet(self._path(name))
-        return data.join(runs, "run_id", "left_semi")
+        return data.where(F.col("run_id").isin(runs))
 
     def current(self) -> DataFrame:
         """Rows of committed runs that belong to the latest loaded delivery of their file."""
-        lines = self._committed("lines")
+        runs = self.included_runs()
+        lines = self._committed("lines", runs)
         if lines is None:
             return self.spark.createDataFrame([], _typed_schema())
-        latest = broadcast_if_small(self.latest_loaded())
+        latest = broadcast_if_small(self.latest_loaded(runs))
         return feedlib.typed_rows(lines.join(latest, [*feedlib.DELIVERY, "run_id"], "left_semi"))
 
-    def latest_loaded(self) -> DataFrame:
+    def compact(self) -> str | None:
+        """Rewrite what the views read as one run, and commit it in place of
+        the runs it read; returns its id, or None when there is at most one run
+        (or another compaction committed meanwhile).
+
+        The new run holds every line of the latest loaded delivery of each file,
+        the rejected lines of superseded deliveries (the quarantine keeps them,
+        under the compaction's run id), and the latest deliveries' partial sums.
+        It names the batches it replaces, so a stream batch replayed later still
+        counts once; runs committed while it works are not replaced and stay
+        visible. Nothing is deleted: replaced folders are only no longer read.
+        """
+        runs = self.included_runs()
+        if len(runs) <= 1:
+            return None
+        run_id = new_version()
+        key = [*feedlib.DELIVERY, "run_id"]
+        latest = broadcast_if_small(self.latest_loaded(runs))
+        lines = self._committed("lines", runs)
+        columns = [c for c in lines.columns if c != "run_id"]
+        (
+            lines.join(latest.withColumn("_current", F.lit(True)), key, "left")
+            .where(F.col("_current").isNotNull() | (F.col("kind") == "rejected"))
+            .select(*columns)
+            .write.mode("errorifexists")
+            .parquet(self._path("lines", run_id))
+        )
+        for name in ("deliveries", "partials"):
+            (
+                self._committed(name, runs)
+                .join(latest, key, "left_semi")
+                .drop("run_id")
+                .write.mode("errorifexists")
+                .parquet(self._path(name, run_id))
+            )
+        read = self.committed_runs().where(F.col("run_id").isin(runs))
+        read.select("batch_id").distinct().write.mode("errorifexists").parquet(self._path("replaced", run_id))
+        rival = self.committed_runs().where(
+            F.col("batch_id").startswith("compaction-") & ~F.col("run_id").isin(runs)
+        )
+        if not rival.isEmpty():
+            return None
+        written = self.spark.read.parquet(self._path("deliveries", run_id))
+        summary = {
+            "batch_id": f"compaction-{run_id}",
+            "high_water": read.agg(F.max("high_water")).first()[0],
+            "n_deliveries": int(written.count()),
+        }
+        self.commit(run_id, summary)
+        return run_id
+
+    def latest_loaded(self, runs: list[str] | None = None) -> DataFrame:
         """``(file_name, received_at, run_id)``: the latest loaded delivery of each
         file and the one committed run whose rows stand for it.
 
@@ -194,7 +275,7 @@ class IncrementalFeedLoad:
         racing over the same arrivals), only the earliest run counts, so the
         view never doubles rows.
         """
-        runs = self._committed("deliveries").groupBy(*feedlib.DELIVERY).agg(F.min("run_id").alias("run_id"))
+        runs = self._committed("deliveries", runs).groupBy(*feedlib.DELIVERY).agg(F.min("run_id").alias("run_id"))
         latest = runs.groupBy("file_name").agg(
             F.max_by(F.struct("received_at", "run_id"), "received_at").alias("_d")
         )
@@ -203,10 +284,11 @@ class IncrementalFeedLoad:
     def daily_carrier_delay(self) -> DataFrame:
         """Per (flight_date, carrier): rows, late rows and mean arrival delay over
         the latest loaded delivery of every file, from per-delivery partial sums."""
-        partials = self._committed("partials")
+        runs = self.included_runs()
+        partials = self._committed("partials", runs)
         if partials is None:
             return self.spark.createDataFrame([], "flight_date date, carrier string, n_flights bigint, n_late bigint, avg_arr_delay double")
-        current = partials.join(broadcast_if_small(self.latest_loaded()), [*feedlib.DELIVERY, "run_id"], "left_semi")
+        current = partials.join(broadcast_if_small(self.latest_loaded(runs)), [*feedlib.DELIVERY, "run_id"], "left_semi")
         return current.groupBy("flight_date", "carrier").agg(
             F.sum("n").cast("long").alias("n_flights"),
             F.sum("n_late").cast("long").alias("n_late"),
@@ -214,7 +296,8 @@ class IncrementalFeedLoad:
         )
 
     def quarantine(self) -> DataFrame:
-        """Rejected lines of committed runs, with the run that loaded them."""
+        """Rejected lines of committed runs, with the run that loaded them (or
+        the compaction that carried them over)."""
         lines = self._committed("lines")
         if lines is None:
             return self.spark.createDataFrame([], "file_name string, line_no int, received_at timestamp, line string, reason string, run_id string")

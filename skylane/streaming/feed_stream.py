@@ -66,6 +66,11 @@ class FeedStream:
     def daily_carrier_delay(self) -> DataFrame:
         return self.load.daily_carrier_delay()
 
+    def compact(self) -> str | None:
+        """Rewrite the stream's log as one run (see ``IncrementalFeedLoad.compact``);
+        safe while the stream runs."""
+        return self.load.compact()
+
 
 def run_until_caught_up(spark: SparkSession, landing: str, store: TableStore, checkpoint: str, files_per_batch: int = 1) -> FeedStream:
     """Consume every file now in ``landing`` (resuming from ``checkpoint``) and stop."""

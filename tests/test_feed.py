@@ -153,3 +153,55 @@ def test_arrival_lags_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_compaction_keeps_the_views_and_reads_one_run(spark, sf001, scratch_dir):
+    feed = read_feed(spark, sf001)
+    loader = feed_load.IncrementalFeedLoad(TableStore(spark, f"{scratch_dir}/compact"))
+    cutoffs = feed_load.run_cutoffs(feed, every_days=60)
+    for c in cutoffs[:2]:
+        loader.run(feed, until=c)
+    rejected = loader.quarantine().count()
+    assert len(loader.included_runs()) == 2
+    assert loader.compact() is not None
+    assert len(loader.included_runs()) == 1
+    assert loader.compact() is None
+    assert loader.quarantine().count() == rejected
+    for c in cutoffs[2:]:
+        loader.run(feed, until=c)
+    loader.run(feed)
+    rejected = loader.quarantine().count()
+    assert loader.compact() is not None
+    assert loader.included_runs() == [loader.committed_runs().agg(F.max("run_id")).first()[0]]
+    assert loader.quarantine().count() == rejected
+    _ingest_sql_matches(spark, loader.current(), sf001)
+    ok, msg = compare(loader.daily_carrier_delay(), oracles.reference_sql("stream_daily_carrier_delay"), sf001)
+    assert ok, msg
+
+
+def test_stream_batch_replayed_after_compaction_counts_once(spark, sf001, scratch_dir):
+    feed = read_feed(spark, sf001)
+    mid = feed.agg(F.min("received_at") + (F.max("received_at") - F.min("received_at")) / 2).first()[0]
+    early, late = feed.where(F.col("received_at") < F.lit(mid)), feed.where(F.col("received_at") >= F.lit(mid))
+    sink = feed_stream.FeedStream(TableStore(spark, f"{scratch_dir}/replay_compact"))
+    sink.write_batch(early, 0)
+    sink.write_batch(late, 1)
+    assert sink.compact() is not None
+    sink.write_batch(late, 1)
+    assert len(sink.load.included_runs()) == 1
+    _ingest_sql_matches(spark, sink.rows(), sf001)
+    ok, msg = compare(sink.daily_carrier_delay(), oracles.reference_sql("stream_daily_carrier_delay"), sf001)
+    assert ok, msg
+
+
+def test_run_committed_during_compaction_stays_visible(spark, sf001, scratch_dir):
+    feed = read_feed(spark, sf001)
+    loader = feed_load.IncrementalFeedLoad(TableStore(spark, f"{scratch_dir}/compact_race"))
+    cutoffs = feed_load.run_cutoffs(feed, every_days=60)
+    loader.run(feed, until=cutoffs[0])
+    loader.run(feed, until=cutoffs[1])
+    staged = loader.stage(feed)
+    assert loader.compact() is not None
+    loader.commit(*staged)
+    assert len(loader.included_runs()) == 2
+    _ingest_sql_matches(spark, loader.current(), sf001)
