@@ -355,7 +355,8 @@ def incremental_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the feed run by run into a persistent table; return the current rows.
 
     Runs are cut every 91 days of arrival time and a last run takes the rest;
-    rerunning finds nothing new and returns the same rows.
+    once caught up, the log is compacted, so the returned view reads one run.
+    Rerunning finds nothing new and returns the same rows.
     """
     store = _store(spark, "incremental_feed_load", tables_dir)
     loader = feed_load.IncrementalFeedLoad(store)
@@ -363,6 +364,7 @@ def incremental_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     for cutoff in feed_load.run_cutoffs(feed):
         loader.run(feed, until=cutoff)
     loader.run(feed)
+    loader.compact()
     return loader.current()
 
 
