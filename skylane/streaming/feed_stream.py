@@ -36,10 +36,16 @@ def feed_lines_stream(spark: SparkSession, landing: str, files_per_batch: int =
 
 
 class FeedStream:
-    """The stream's sink: a ``foreachBatch`` writer into an append-and-commit log."""
+    """The stream's sink: a ``foreachBatch`` writer into an append-and-commit log.
 
-    def __init__(self, store: TableStore):
+    After a batch commits, the log is compacted once the views would read more
+    than ``max_runs`` runs, so reads stay proportional to the current deliveries
+    however long the stream runs (``None`` leaves compaction to the caller).
+    """
+
+    def __init__(self, store: TableStore, max_runs: int | None = 64):
         self.load = IncrementalFeedLoad(store)
+        self.max_runs = max_runs
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -47,6 +53,8 @@ class FeedStream:
         attempt = new_version()
         summary = self.load.write_run(batch, attempt, batch_id=f"stream-{batch_id:012d}")
         self.load.commit(attempt, summary)
+        if self.max_runs is not None and len(self.load.included_runs()) > self.max_runs:
+            self.load.compact()
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
         """Start the stream; with ``available_now`` it stops once all files present are consumed."""

@@ -205,3 +205,23 @@ def test_run_committed_during_compaction_stays_visible(spark, sf001, scratch_dir
     loader.commit(*staged)
     assert len(loader.included_runs()) == 2
     _ingest_sql_matches(spark, loader.current(), sf001)
+
+
+def test_stream_compacts_once_it_reads_too_many_runs(spark, sf001, scratch_dir):
+    feed = read_feed(spark, sf001)
+    lo, hi = feed.agg(F.min("received_at"), F.max("received_at")).first()
+    cuts = [lo + (hi - lo) * i / 3 for i in (1, 2)]
+    parts = [
+        feed.where(F.col("received_at") < F.lit(cuts[0])),
+        feed.where((F.col("received_at") >= F.lit(cuts[0])) & (F.col("received_at") < F.lit(cuts[1]))),
+        feed.where(F.col("received_at") >= F.lit(cuts[1])),
+    ]
+    sink = feed_stream.FeedStream(TableStore(spark, f"{scratch_dir}/bounded"), max_runs=2)
+    sink.write_batch(parts[0], 0)
+    sink.write_batch(parts[1], 1)
+    assert len(sink.load.included_runs()) == 2
+    sink.write_batch(parts[2], 2)
+    assert len(sink.load.included_runs()) == 1
+    _ingest_sql_matches(spark, sink.rows(), sf001)
+    ok, msg = compare(sink.daily_carrier_delay(), oracles.reference_sql("stream_daily_carrier_delay"), sf001)
+    assert ok, msg
