@@ -31,6 +31,7 @@ def delay_histogram(df: DataFrame, column: str = "dep_delay", bins: int = 20) ->
     k = F.least(F.floor((F.col("x") - F.lit(a)) * F.lit(bins) / F.lit(width)), F.lit(bins - 1)).cast("int")
     counts = values.groupBy(k.alias("bin")).agg(F.count("*").alias("n"))
     edges = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    # counts has at most ``bins`` rows whatever the data size, so it is safe to broadcast.
     return (
         edges.join(F.broadcast(counts), "bin", "left")
         .select(

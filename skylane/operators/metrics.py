@@ -114,6 +114,7 @@ def exclusive_prefix_sums(df: DataFrame, order_col: str, cols: Sequence[str]) ->
     w = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     out = bucketed.withColumns({f"_in_{c}": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in cols})
     if offset_df is not None:
+        # One row per bucket, at most MAX_BUCKETS, so the broadcast is bounded.
         out = out.join(F.broadcast(offset_df), "_bucket")
     else:
         out = out.withColumns({f"_off_{c}": F.lit(0) for c in cols})
