@@ -199,12 +199,13 @@ class IncrementalFeedLoad:
         return sorted(r["run_id"] for r in runs.select("run_id").collect())
 
     def _committed(self, name: str, runs: list[str] | None = None) -> DataFrame | None:
-        """Data of the included runs (``runs``, or looked up). The run id is
-        the partition column, so the filter prunes whole run folders."""
+        """Data of the included runs (``runs``, or looked up). Only their
+        folders are listed and read; replaced runs' folders are never touched."""
         runs = self.included_runs() if runs is None else runs
         if not runs:
             return None
-        data = self.spark.read.option("basePath", self._path(name)).parquet(self._path(name))
+        paths = [self._path(name, r) for r in runs]
+        data = self.spark.read.option("basePath", self._path(name)).parquet(*paths)
         return data.where(F.col("run_id").isin(runs))
 
     def current(self) -> DataFrame:
