@@ -41,19 +41,24 @@ def _at(word: Column, position: Column) -> Column:
     return F.xxhash64(word, position).bitwiseAND(F.lit(HASH_MASK))
 
 
+def _sums(words: Column) -> dict[str, Column]:
+    """Hash of the whole line, and of the line with each word counted one position earlier."""
+    total = lambda shift: F.aggregate(F.transform(words, lambda w, i: _at(w, i + shift)), F.lit(0).cast("long"), lambda a, x: a + x)
+    return {"whole": total(1), "shifted": total(0)}
+
+
 def _variants(lines: DataFrame) -> DataFrame:
     """``at, removed, variant``: each line's hash with the word at ``removed`` taken out, and whole (removed = 0).
 
     The hash adds up one number per word and position; running sums give that of every
     variant in one pass, later words counting one position earlier.
     """
-    shifted = F.aggregate(F.transform("words", lambda w, i: _at(w, i)), F.lit(0).cast("long"), lambda a, x: a + x)
-    words = lines.select("at", shifted.alias("shifted"), F.posexplode("words").alias("i", "word"))
+    words = lines.select("at", "shifted", F.posexplode("words").alias("i", "word"))
     running = Window.partitionBy("at").orderBy("i")
-    before = F.sum(_at(F.col("word"), F.col("i") + 1)).over(running) - _at(F.col("word"), F.col("i") + 1)
-    removed = words.select("at", (F.col("i") + 1).alias("removed"), (before + F.col("shifted") - F.sum(_at(F.col("word"), F.col("i"))).over(running)).alias("variant"))
-    whole = F.aggregate(F.transform("words", lambda w, i: _at(w, i + 1)), F.lit(0).cast("long"), lambda a, x: a + x)
-    return removed.unionByName(lines.select("at", F.lit(0).alias("removed"), whole.alias("variant")))
+    own, earlier = _at(F.col("word"), F.col("i") + 1), _at(F.col("word"), F.col("i"))
+    variant = F.sum(own).over(running) - own + F.col("shifted") - F.sum(earlier).over(running)
+    removed = words.select("at", (F.col("i") + 1).alias("removed"), variant.alias("variant"))
+    return removed.unionByName(lines.select("at", F.lit(0).alias("removed"), F.col("whole").alias("variant")))
 
 
 def _without(words: Column, removed: Column) -> Column:
@@ -63,7 +68,7 @@ def _without(words: Column, removed: Column) -> Column:
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """``at`` of each line that is one word apart from an earlier one, for distinct lines ``at, words``.
+    """``at`` of each line that is one word apart from an earlier one, for distinct lines ``at, words, whole, shifted``.
 
     Only the earliest line of a key is compared: all lines with the same word position removed are
     one word apart from each other, and one text at most is a key's whole line. So
@@ -84,7 +89,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     )
     texts = lines.select(F.col("at").alias("earlier"), F.col("words").alias("earlier_words"))
     return (
-        pairs.join(lines, "at")
+        pairs.join(lines.select("at", "words"), "at")
         .join(texts, "earlier")
         .where(_without(F.col("words"), F.col("removed")) == _without(F.col("earlier_words"), F.col("earlier_removed")))
         .select("at")
@@ -110,7 +115,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     likely = broadcast_if_few(staged(halves.join(shared, "half", "left_semi").select("at").distinct(), "line-candidates"))
     texts = _lines(docs).select(F.struct("doc_id", "line_no").alias("at"), "words").join(likely, "at", "left_semi")
-    near = near_repeats(staged(texts.dropDuplicates(["at"]), "line-texts"))
+    near = near_repeats(staged(texts.dropDuplicates(["at"]).withColumns(_sums(words)), "line-texts"))
     leaving = firsts.join(near.withColumn("near", F.lit(True)), "at", "left").where("near OR n > 1")
     drops = lines.join(leaving.select("h1", "h2", F.col("at").alias("first"), "near"), ["h1", "h2"]).where("near OR at != first")
     return drops.groupBy("at.doc_id").agg(F.array_sort(F.collect_set("at.line_no")).alias("dropped"))
