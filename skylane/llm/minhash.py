@@ -40,7 +40,7 @@ class _WordHashes(dict):
     """Hashes of the words seen so far."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -74,14 +74,11 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 def _sketch(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     hashes = _WordHashes()
     for batch in texts:
-        sets = [shingle_set(t, hashes) for t in batch]
-        yield pd.DataFrame(
-            {
-                "n_shingles": [len(s) for s in sets],
-                "set_hash": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                "bands": [band_keys(s) if len(s) else np.empty(0, np.int64) for s in sets],
-            }
-        )
+        rows = []
+        for text in batch:  # one set at a time, so that memory doesn't grow with the batch
+            found = shingle_set(text, hashes)
+            rows.append((len(found), xxhash.xxh3_128_digest(found), band_keys(found) if len(found) else []))
+        yield pd.DataFrame(rows, columns=["n_shingles", "set_hash", "bands"])
 
 
 def _packed_set(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
