@@ -2,11 +2,11 @@
 
 The incremental load is append-only. Every run writes its decoded lines (typed
 rows and rejected lines with their reasons) and the deliveries it saw into
-folders named by a fresh run id, and only then appends one row to the run log. The current table is the rows of
-committed runs that belong to the latest loaded delivery of their file. A run
-stopped at any point leaves no committed trace, so the next run starts again
-from the last committed arrival time: nothing is lost and nothing counts twice,
-and no file is ever deleted or overwritten.
+folders named by a fresh run id, and only then appends one row to the run log. A line is known by its
+file, arrival time and line number, and each such line counts once: a delivery may reach several
+runs in parts, and two runs may load the same lines. The current table is the lines of each file's latest
+loaded delivery. New work is whatever the feed has beyond the lines recorded as loaded, however late
+it appears. A run stopped at any point leaves no committed trace, and no file is ever deleted or overwritten.
 
 Left alone, the log grows with every delivery ever loaded, superseded ones
 included, and so does every read of the views. ``compact`` rewrites the current
@@ -125,25 +125,22 @@ class IncrementalFeedLoad:
                 return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
             raise
 
-    def high_water(self):
-        """Arrival time up to which deliveries are loaded, or None before the first run."""
-        return self.committed_runs().agg(F.max("high_water")).first()[0]
+    def unloaded(self, feed: DataFrame) -> DataFrame:
+        """Feed lines of deliveries that have more lines than are recorded as loaded."""
+        there = feed.groupBy(*feedlib.DELIVERY).agg(F.count_distinct("line_no").alias("n_there"))
+        loaded = self._loaded(self.included_runs())
+        if loaded is not None:
+            there = there.join(loaded, feedlib.DELIVERY, "left").where(F.col("n_there") > F.coalesce("n_lines", F.lit(0)))
+        return feed.join(broadcast_if_small(there.select(*feedlib.DELIVERY)), feedlib.DELIVERY, "left_semi")
 
     def stage(self, feed: DataFrame, until: dt.datetime | None = None) -> tuple[str, dict] | None:
         """Decode and write one run's deliveries without committing the run.
 
-        Takes deliveries received after the last committed run and, when given,
-        at or before ``until``. Returns the run id and its summary, or None when
-        there is nothing new.
+        Takes deliveries not fully loaded yet, received at or before ``until`` if given.
+        Returns the run id and its summary, or None when there is nothing new.
         """
-        start = self.high_water()
-        new = feed
-        if start is not None:
-            new = new.where(F.col("received_at") > F.lit(start))
-        if until is not None:
-            new = new.where(F.col("received_at") <= F.lit(until))
-        summary = new.agg(F.count("*").alias("n"), F.max("received_at").alias("hi")).first()
-        if summary["n"] == 0:
+        new = self.unloaded(feed if until is None else feed.where(F.col("received_at") <= F.lit(until)))
+        if new.isEmpty():
             return None
         run_id = new_version()
         return run_id, self.write_run(new, run_id, batch_id=run_id)
@@ -208,14 +205,35 @@ class IncrementalFeedLoad:
         data = self.spark.read.option("basePath", self._path(name)).parquet(*paths)
         return data.where(F.col("run_id").isin(runs))
 
+    def _loaded(self, runs: list[str]) -> DataFrame | None:
+        """Per loaded delivery ``n_lines``, its number of distinct lines, and ``n_runs``, the runs that hold some."""
+        deliveries = self._committed("deliveries", runs)
+        if deliveries is None:
+            return None
+        known = deliveries.groupBy(*feedlib.DELIVERY).agg(F.max("n_lines").alias("n_lines"), F.count("*").alias("n_runs"))
+        shared = known.where("n_runs > 1").select(*feedlib.DELIVERY, "n_runs")
+        lines = self._committed("lines", runs).join(broadcast_if_small(shared), feedlib.DELIVERY)
+        counted = lines.groupBy(*feedlib.DELIVERY, "n_runs").agg(F.count_distinct("line_no").alias("n_lines"))
+        return known.where("n_runs = 1").unionByName(counted)
+
+    def _latest(self, runs: list[str]) -> DataFrame:
+        """``file_name, received_at, n_runs`` of the latest loaded delivery of each file."""
+        deliveries = self._committed("deliveries", runs).groupBy(*feedlib.DELIVERY).agg(F.count("*").alias("n_runs"))
+        latest = deliveries.groupBy("file_name").agg(F.max(F.struct("received_at", "n_runs")).alias("_d"))
+        return broadcast_if_small(latest.select("file_name", "_d.received_at", "_d.n_runs"))
+
+    def _latest_lines(self, runs: list[str], shared_only: bool = False) -> DataFrame:
+        """Each line of the latest deliveries once; only deliveries that several runs hold are shuffled for it."""
+        lines = self._committed("lines", runs).drop("run_id").join(self._latest(runs), feedlib.DELIVERY)
+        shared = lines.where("n_runs > 1").dropDuplicates([*feedlib.DELIVERY, "line_no"])
+        return (shared if shared_only else lines.where("n_runs = 1").unionByName(shared)).drop("n_runs")
+
     def current(self) -> DataFrame:
-        """Rows of committed runs that belong to the latest loaded delivery of their file."""
+        """Typed rows of the latest loaded delivery of every file."""
         runs = self.included_runs()
-        lines = self._committed("lines", runs)
-        if lines is None:
+        if not runs:
             return self.spark.createDataFrame([], _typed_schema())
-        latest = broadcast_if_small(self.latest_loaded(runs))
-        return feedlib.typed_rows(lines.join(latest, [*feedlib.DELIVERY, "run_id"], "left_semi"))
+        return feedlib.typed_rows(self._latest_lines(runs))
 
     def compact(self) -> str | None:
         """Rewrite what the views read as one run, and commit it in place of
@@ -224,7 +242,7 @@ class IncrementalFeedLoad:
 
         The new run holds every line of the latest loaded delivery of each file,
         the rejected lines of superseded deliveries (the quarantine keeps them,
-        under the compaction's run id), and the latest deliveries' partial sums.
+        under the compaction's run id), all deliveries' line counts, and the latest ones' partial sums.
         It names the batches it replaces, so a stream batch replayed later still
         counts once; runs committed while it works are not replaced and stay
         visible. Nothing is deleted: replaced folders are only no longer read.
@@ -233,25 +251,14 @@ class IncrementalFeedLoad:
         if len(runs) <= 1:
             return None
         run_id = new_version()
-        key = [*feedlib.DELIVERY, "run_id"]
-        latest = broadcast_if_small(self.latest_loaded(runs))
-        lines = self._committed("lines", runs)
-        columns = [c for c in lines.columns if c != "run_id"]
-        (
-            lines.join(latest.withColumn("_current", F.lit(True)), key, "left")
-            .where(F.col("_current").isNotNull() | (F.col("kind") == "rejected"))
-            .select(*columns)
-            .write.mode("errorifexists")
-            .parquet(self._path("lines", run_id))
-        )
-        for name in ("deliveries", "partials"):
-            (
-                self._committed(name, runs)
-                .join(latest, key, "left_semi")
-                .drop("run_id")
-                .write.mode("errorifexists")
-                .parquet(self._path(name, run_id))
-            )
+        lines = self._committed("lines", runs).drop("run_id")
+        superseded = lines.where(F.col("kind") == "rejected").join(self._latest(runs), feedlib.DELIVERY, "left_anti")
+        superseded = superseded.dropDuplicates([*feedlib.DELIVERY, "line_no"])
+        kept = self._latest_lines(runs)
+        kept.unionByName(superseded.select(*kept.columns)).write.mode("errorifexists").parquet(self._path("lines", run_id))
+        # Superseded deliveries stay recorded, or the next run would load them again.
+        self._loaded(runs).drop("n_runs").write.mode("errorifexists").parquet(self._path("deliveries", run_id))
+        self._latest_partials(runs).write.mode("errorifexists").parquet(self._path("partials", run_id))
         read = self.committed_runs().where(F.col("run_id").isin(runs))
         read.select("batch_id").distinct().write.mode("errorifexists").parquet(self._path("replaced", run_id))
         rival = self.committed_runs().where(
@@ -268,29 +275,19 @@ class IncrementalFeedLoad:
         self.commit(run_id, summary)
         return run_id
 
-    def latest_loaded(self, runs: list[str] | None = None) -> DataFrame:
-        """``(file_name, received_at, run_id)``: the latest loaded delivery of each
-        file and the one committed run whose rows stand for it.
-
-        When a delivery was loaded by more than one committed run (two runs
-        racing over the same arrivals), only the earliest run counts, so the
-        view never doubles rows.
-        """
-        runs = self._committed("deliveries", runs).groupBy(*feedlib.DELIVERY).agg(F.min("run_id").alias("run_id"))
-        latest = runs.groupBy("file_name").agg(
-            F.max_by(F.struct("received_at", "run_id"), "received_at").alias("_d")
-        )
-        return latest.select("file_name", "_d.received_at", "_d.run_id")
+    def _latest_partials(self, runs: list[str]) -> DataFrame:
+        """Daily partial sums of the latest deliveries; those that several runs hold are summed anew from their lines."""
+        whole = self._latest(runs).where("n_runs = 1")
+        partials = self._committed("partials", runs).drop("run_id").join(whole, feedlib.DELIVERY, "left_semi")
+        return partials.unionByName(daily_partials(feedlib.typed_rows(self._latest_lines(runs, shared_only=True))))
 
     def daily_carrier_delay(self) -> DataFrame:
         """Per (flight_date, carrier): rows, late rows and mean arrival delay over
         the latest loaded delivery of every file, from per-delivery partial sums."""
         runs = self.included_runs()
-        partials = self._committed("partials", runs)
-        if partials is None:
+        if not runs:
             return self.spark.createDataFrame([], "flight_date date, carrier string, n_flights bigint, n_late bigint, avg_arr_delay double")
-        current = partials.join(broadcast_if_small(self.latest_loaded(runs)), [*feedlib.DELIVERY, "run_id"], "left_semi")
-        return current.groupBy("flight_date", "carrier").agg(
+        return self._latest_partials(runs).groupBy("flight_date", "carrier").agg(
             F.sum("n").cast("long").alias("n_flights"),
             F.sum("n_late").cast("long").alias("n_late"),
             F.try_divide(F.sum("sum_arr").cast("double"), F.sum("n_arr").cast("double")).alias("avg_arr_delay"),
@@ -302,7 +299,8 @@ class IncrementalFeedLoad:
         lines = self._committed("lines")
         if lines is None:
             return self.spark.createDataFrame([], "file_name string, line_no int, received_at timestamp, line string, reason string, run_id string")
-        return lines.where(F.col("kind") == "rejected").select(*feedlib.REJECT_COLUMNS, "run_id")
+        rejected = lines.where(F.col("kind") == "rejected")
+        return rejected.groupBy(*feedlib.REJECT_COLUMNS).agg(F.min("run_id").alias("run_id"))
 
 
 def _typed_schema() -> T.StructType:

@@ -27,9 +27,9 @@ from skylane.operators.joins import broadcast_if_small
 from skylane.sources.schemas import CSV_HEADER_LINE, FLIGHT_COLUMNS
 
 N_FIELDS = 8
-WHOLE = r"^-?[0-9]+$"
-DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WHOLE = r"^-?[0-9]+\z"
+DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DELIVERY = ["file_name", "received_at"]
 TYPED_COLUMNS = [*FLIGHT_COLUMNS, "file_name", "line_no", "received_at"]
 REJECT_COLUMNS = ["file_name", "line_no", "received_at", "line", "reason"]
@@ -41,8 +41,13 @@ def clean_line(line: Column, line_no: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
+def _whole_part(number: Column) -> Column:
+    """The digits before the point, so that truncation toward zero never rounds."""
+    return F.substring_index(number, ".", 1).try_cast("int")
+
+
 def _normal_field(raw: Column) -> Column:
-    unquoted = F.regexp_replace(raw, r'^"(.*)"$', "$1")
+    unquoted = F.regexp_replace(raw, r'(?s)^"(.*)"\z', "$1")
     return F.when((unquoted != "") & (unquoted != "NA"), unquoted)
 
 
@@ -64,7 +69,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         return c.isNull() | (c.rlike(WHOLE) & c.try_cast("int").isNotNull())
 
     def decimal_ok(c: Column) -> Column:
-        return c.isNull() | (c.rlike(DECIMAL) & c.try_cast("double").try_cast("int").isNotNull())
+        return c.isNull() | (c.rlike(DECIMAL) & _whole_part(c).isNotNull())
 
     checked = fields.select(
         *base,
@@ -94,8 +99,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         "carrier": f[2],
         "origin_airport_id": f[3].try_cast("int"),
         "dest_airport_id": f[4].try_cast("int"),
-        "dep_delay": f[5].try_cast("double").try_cast("int"),
-        "arr_delay": f[6].try_cast("double").try_cast("int"),
+        "dep_delay": _whole_part(f[5]),
+        "arr_delay": _whole_part(f[6]),
         "flight_date": F.col("_date"),
     }
     # The decoded record leaves through a one-element generator. Filters on its
@@ -122,7 +127,7 @@ def rejected_lines(decoded: DataFrame) -> DataFrame:
 
 def deliveries(feed: DataFrame) -> DataFrame:
     """One row per delivery ``(file_name, received_at)`` with its line count."""
-    return feed.groupBy(*DELIVERY).agg(F.count("*").alias("n_lines"))
+    return feed.groupBy(*DELIVERY).agg(F.count_distinct("line_no").alias("n_lines"))
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
