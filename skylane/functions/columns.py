@@ -23,16 +23,18 @@ def col_(c: str | Column) -> Column:
 
 def late_label_nullable(arr_delay: str | Column = "arr_delay", minutes: int = LATE_MINUTES) -> Column:
     """1 when the arrival delay is above ``minutes``, 0 otherwise, NULL when unknown."""
-    return (col_(arr_delay) > F.lit(minutes)).cast("int")
+    return is_late(arr_delay, minutes).cast("int")
 
 
 def late_label(arr_delay: str | Column = "arr_delay", minutes: int = LATE_MINUTES) -> Column:
     """1 when the arrival delay is above ``minutes``, else 0; unknown counts as on time."""
-    return F.when(col_(arr_delay) > F.lit(minutes), 1).otherwise(0)
+    return F.when(is_late(arr_delay, minutes), 1).otherwise(0)
 
 
 def is_late(arr_delay: str | Column = "arr_delay", minutes: int = LATE_MINUTES) -> Column:
-    return col_(arr_delay) > F.lit(minutes)
+    """Whether the delay is above ``minutes``; NULL when unknown, and NaN is unknown."""
+    delay = col_(arr_delay)
+    return F.when(~F.isnan(delay.cast("double")), delay > F.lit(minutes))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -21,7 +21,6 @@ from skylane.functions.columns import count_where, late_label, ratio
 
 # Distinct scores per bucket of the prefix sum; a bucket is one window task.
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
 
 
 def delay_score_rows(flights: DataFrame, minutes_per_unit: float = 30.0, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,16 +91,13 @@ def exclusive_prefix_sums(df: DataFrame, order_col: str, cols: Sequence[str]) ->
     spark = df.sparkSession
     df = df.checkpoint(eager=True)
     n = df.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = sorted(set(df.agg(F.percentile_approx(order_col, probs, 10_000)).first()[0]))
-        splits = [-math.inf, *[float(b) for b in bounds], math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket_d")
-        bucketed = bucketizer.transform(df.withColumn(order_col, F.col(order_col).cast("double")))
-        bucketed = bucketed.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d")
-    else:
-        bucketed = df.withColumn("_bucket", F.lit(0))
+    n_buckets = math.ceil(n / ROWS_PER_BUCKET) + 1
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = sorted({float(b) for b in df.agg(F.percentile_approx(order_col, probs, 10 * n_buckets)).first()[0] or []} - {-math.inf, math.inf})
+    splits = [-math.inf, *(bounds or [0.0]), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket_d")
+    bucketed = bucketizer.transform(df.withColumn(order_col, F.col(order_col).cast("double")))
+    bucketed = bucketed.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d")
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(c) for c in cols]).collect()
     totals = sorted(totals, key=lambda r: r["_bucket"])
     running = {c: 0 for c in cols}
@@ -114,7 +110,7 @@ def exclusive_prefix_sums(df: DataFrame, order_col: str, cols: Sequence[str]) ->
     w = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     out = bucketed.withColumns({f"_in_{c}": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in cols})
     if offset_df is not None:
-        # One row per bucket, at most MAX_BUCKETS, so the broadcast is bounded.
+        # One row per ROWS_PER_BUCKET distinct values.
         out = out.join(F.broadcast(offset_df), "_bucket")
     else:
         out = out.withColumns({f"_off_{c}": F.lit(0) for c in cols})
@@ -124,7 +120,8 @@ def exclusive_prefix_sums(df: DataFrame, order_col: str, cols: Sequence[str]) ->
 
 def _score_counts(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
     lab = F.col(label_col)
-    return df.where(F.col(score_col).isNotNull()).groupBy(F.col(score_col).alias("score")).agg(
+    # A score that is NULL or NaN has no place in the order and is left out.
+    return df.where(F.col(score_col).isNotNull() & ~F.isnan(F.col(score_col).cast("double"))).groupBy(F.col(score_col).alias("score")).agg(
         count_where(lab == 1).alias("pos"), count_where(lab != 1).alias("neg"), F.count("*").alias("rows")
     )
 

@@ -62,14 +62,16 @@ def tree_fit(train: DataFrame, n_carrier_values: int, seed: int = 42) -> Decisio
 
 
 def tree_score(model: DecisionTreeClassificationModel, df: DataFrame) -> DataFrame:
-    """Leaf class counts, class-1 probability and predicted class per row."""
+    """Leaf class counts, class-1 probability and predicted class per row.
+
+    A model trained on one class only has no entry for the other, which counts 0.
+    """
     out = model.transform(df)
     raw = vector_to_array("rawPrediction")
     return out.select(
         "*",
-        raw[0].alias("raw_0"),
-        raw[1].alias("raw_1"),
-        vector_to_array("probability")[1].alias("probability_1"),
+        *[F.coalesce(F.get(raw, F.lit(k)), F.lit(0.0)).alias(f"raw_{k}") for k in (0, 1)],
+        F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("probability_1"),
         F.col("prediction").cast("int").alias("predicted"),
     ).drop("prediction").withColumnRenamed("predicted", "prediction")
 

@@ -15,10 +15,10 @@ COPY_CHUNK = 100_000
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Bernoulli sample without replacement: each row kept with ``fraction``.
 
-    A map-only operation with no shuffle; the same input files and seed give
-    the same rows.
+    Rows are drawn as in ``split_rows``, so the same rows and seed give the same
+    sample however the input is partitioned.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return split_rows(df, fraction, seed, "_sampled").where("_sampled = 'train'").drop("_sampled")
 
 
 def split_rows(df: DataFrame, train: float = 0.8, seed: int = 42, split_col: str = "split") -> DataFrame:

@@ -49,7 +49,7 @@ def daily_delay_run(flights: DataFrame, airports: DataFrame, store: TableStore)
     }
     for name, summary in summaries_of.items():
         versions[name] = store.write_version(summary(prepared), name)
-    versions["model_metrics"] = store.write_version(training.train_and_evaluate(prepared), "model_metrics")
+    versions["model_metrics"] = store.write_version(training.train_and_evaluate(prepared, store=store), "model_metrics")
     store.commit_all(versions)
     return store.table_counts(DAILY_TABLES)
 

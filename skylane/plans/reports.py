@@ -392,7 +392,7 @@ def saved_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training.train_and_evaluate(read_flights(spark, tables_dir))
+    return training.train_and_evaluate(read_flights(spark, tables_dir), store=_store(spark, "train_and_evaluate", tables_dir))
 
 
 def decision_tree_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,8 +18,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylane.functions.columns import late_label
 from skylane.operators import features, metrics, models, sampling
 from skylane.operators.joins import broadcast_if_small
+from skylane.sources.schemas import FEATURE_COLUMNS
 from skylane.sources.store import TableStore, new_version
 
 METRIC_SCHEMA = "model string, split string, metric string, value double"
@@ -76,9 +79,19 @@ def evaluate(fitted: FittedModels) -> DataFrame:
     return spark.createDataFrame(rows, METRIC_SCHEMA)
 
 
-def train_and_evaluate(rows: DataFrame, seed: int = 42) -> DataFrame:
-    """The training job on raw or prepared flight rows; returns its metric rows."""
-    return evaluate(fit_models(rows, seed))
+LATE_LINEAR_MODEL, LATE_TREE_MODEL = "late_linear_model", "late_tree_model"
+
+
+def train_and_evaluate(rows: DataFrame, seed: int = 42, store: TableStore | None = None) -> DataFrame:
+    """The training job on raw or prepared flight rows; returns its metric rows.
+
+    With a ``store`` both fitted models are kept there, each with its carrier index, for later scoring.
+    """
+    fitted = fit_models(rows, seed)
+    if store is not None:
+        save_model(fitted.indexer, fitted.linear, store, LATE_LINEAR_MODEL)
+        save_model(fitted.indexer, fitted.tree, store, LATE_TREE_MODEL)
+    return evaluate(fitted)
 
 
 def tree_test_predictions(rows: DataFrame, seed: int = 42) -> DataFrame:
@@ -113,26 +126,32 @@ def linear_delay_model(flights: DataFrame) -> DataFrame:
 LINEAR_MODEL = "linear_delay_model"
 
 
-def save_linear_model(flights: DataFrame, store: TableStore) -> str:
-    """Fit the linear model and store it as a new committed version; returns the version."""
-    model = models.linear_fit(model_feature_rows(flights))
+def save_model(indexer: StringIndexerModel, model: Model, store: TableStore, name: str) -> str:
+    """Store carrier index, feature vector and model as one pipeline, a new committed version; returns the version."""
     version = new_version()
-    model.write().save(store.version_path(LINEAR_MODEL, version))
-    store.commit(LINEAR_MODEL, version, n_rows=0)
+    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
+    PipelineModel([indexer, assembler, model]).write().save(store.version_path(name, version))
+    store.commit(name, version, n_rows=0)
     return version
 
 
-def load_linear_model(store: TableStore) -> LinearRegressionModel:
-    version = store.current_version(LINEAR_MODEL)
+def load_model(store: TableStore, name: str) -> PipelineModel:
+    version = store.current_version(name)
     if version is None:
-        raise KeyError("no stored linear model")
-    return LinearRegressionModel.load(store.version_path(LINEAR_MODEL, version))
+        raise KeyError(f"no stored model {name!r}")
+    return PipelineModel.load(store.version_path(name, version))
+
+
+def save_linear_model(flights: DataFrame, store: TableStore) -> str:
+    """Fit the linear model on all complete rows and store it with its carrier index."""
+    indexer = features.fit_carrier_indexer(flights, handle_invalid="keep")
+    return save_model(indexer, models.linear_fit(features.assemble(flights, indexer)), store, LINEAR_MODEL)
 
 
 def score_with_saved_model(flights: DataFrame, store: TableStore) -> DataFrame:
-    """Score every model feature row with the stored linear model."""
-    model = load_linear_model(store)
-    scored = models.linear_score(model, model_feature_rows(flights))
+    """Score every complete row with the stored linear model and the carrier index it was fitted with."""
+    rows = features.complete_feature_rows(flights).withColumn("label", late_label("arr_delay"))
+    scored = models.linear_score(load_model(store, LINEAR_MODEL), rows)
     return scored.select("label", vector_to_array("features").alias("features"), "score", "prediction")
 
 

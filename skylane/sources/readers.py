@@ -14,6 +14,10 @@ from skylane.sources.schemas import (
 )
 
 
+# Spaces around text stay, and a quote inside quoted text is written twice.
+TEXT_AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Parquet scan of ``<tables_dir>/<name>.parquet`` under a declared schema."""
     return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -35,17 +39,16 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read flights or airports from CSV files with a header line.
 
     With a schema the header names are ignored and the declared types are used;
-    without one Spark infers types with an extra pass over the files. A flights
-    CSV written with the delivered header is renamed to the library's columns.
+    without one Spark infers types with an extra pass over the files. Columns named
+    as in the delivered header are renamed to the library's, also where some are missing.
+    Quoted text may hold line breaks and quotes; an empty field is NULL, a quoted empty one the empty string.
     """
-    reader = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    reader = spark.read.options(header=True, multiLine=True, nullValue="\0", **TEXT_AS_IS)
     if schema is None:
         df = reader.option("inferSchema", True).csv(path)
     else:
         df = reader.option("enforceSchema", True).schema(schema).csv(path)
-    if df.columns == CSV_HEADER:
-        df = df.toDF(*FLIGHT_COLUMNS)
-    return df
+    return df.withColumnsRenamed(dict(zip(CSV_HEADER, FLIGHT_COLUMNS)))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -55,9 +58,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     survives a round trip.
     """
     (
-        df.write.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        df.write.options(header=True, **TEXT_AS_IS)
         .mode("errorifexists")
         .csv(path)
     )
