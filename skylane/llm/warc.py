@@ -160,4 +160,8 @@ def captures(records: DataFrame) -> DataFrame:
     )
     rows = main.select("record_id", F.struct(*main.columns).alias("response")).join(grouped.withColumnRenamed("capture", "record_id"), "record_id", "left")
     first = grouped.select(F.col("capture").alias("refers_to"), F.col("metadata").alias("first"))
-    return rows.withColumn("refers_to", F.col("response.refers_to")).join(first, "refers_to", "left").select("record_id", "response", "requests", "metadata", "first")
+    columns = ["record_id", "response", "requests", "metadata", "first"]
+    revisits = rows.where("response.refers_to IS NOT NULL").withColumn("refers_to", F.col("response.refers_to")).join(first, "refers_to", "left")
+    # Responses refer to nothing and would all meet in one task of that join.
+    responses = rows.where("response.refers_to IS NULL").withColumn("first", F.lit(None).cast(first.schema["first"].dataType))
+    return revisits.select(*columns).unionByName(responses.select(*columns))
