@@ -24,6 +24,13 @@ def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every vertex is either a centre or linked to one centre alone."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("outer")), F.struct(F.col("b").alias("id"), F.lit(0).alias("outer")))).alias("end"))
+    roles = ends.groupBy("end.id").agg(F.sum("end.outer").alias("links"), F.min("end.outer").alias("least"))
+    return roles.where("links > 1 OR (links = 1 AND least = 0)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``id, component`` of every vertex of the edges ``a, b``; a component is named by its smallest vertex.
 
@@ -31,12 +38,6 @@ def components(edges: DataFrame) -> DataFrame:
     vertex. Loops, repeated edges and nulls are ignored; no edges give an empty table.
     """
     now = staged(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    total = None
-    while True:
-        seen = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(seen) == total:
-            return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        total = tuple(seen)
-        if not seen[0]:
-            continue
+    while not _are_stars(now):
         now = staged(_to_smallest(_to_smallest(now, True), False), "links")
+    return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

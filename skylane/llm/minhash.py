@@ -26,6 +26,8 @@ MIN_PERCENT = 75
 BIN_BITS, ROWS = 7, 4
 BINS = 1 << BIN_BITS
 BANDS = BINS // ROWS
+# Each round over a bucket that stays divided takes this many times more centres than the one before.
+MORE_CENTRES = 8
 _ORDERS = np.argsort(np.random.default_rng(20).random((BINS, BINS)), axis=1)
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -108,7 +110,7 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links ``a, b`` between similar distinct texts, enough to connect all that buckets bring together.
 
     ``members`` has ``key, id, n``. Round one compares each bucket's members with its smallest id. While
-    the rest of a bucket belongs to several components, the next rounds take 2, 4, 8... further centres
+    the rest of a bucket belongs to several components, the next rounds take 8, 64, 512... further centres
     from it, those outside the first component first; so every two members are compared or already connected.
     """
     possible = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * MIN_PERCENT
@@ -116,23 +118,22 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
     rows = staged(members.join(centres, "key").select("key", "id", "n", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")).where("id != centre"), "buckets")
     pairs = rows.where(possible).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     links = staged(_confirmed(staged(pairs, "pairs"), docs), "similar")
-    n_centres = 1
+    n_centres = MORE_CENTRES
     while True:
         groups = staged(components(links), "groups")
         named = rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         named = named.join(groups.select(F.col("id").alias("centre"), F.col("component").alias("first")), "centre", "left").withColumn("first", F.coalesce("first", "centre"))
         divided = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        rest = staged(named.join(divided, "key", "left_semi"), "divided")
-        if rest.isEmpty():
-            return links
         order = Window.partitionBy("key").orderBy(F.col("component") == F.col("first"), "id")
-        ranked = staged(rest.withColumn("rank", F.row_number().over(order)), "ranked")
+        ranked = staged(named.join(divided, "key", "left_semi").withColumn("rank", F.row_number().over(order)), "ranked")
+        if ranked.isEmpty():
+            return links
         chosen = ranked.where(F.col("rank") <= n_centres).select("key", F.col("id").alias("b"), F.col("n").alias("centre_n"), F.col("component").alias("of"), F.col("rank").alias("at"))
         pairs = ranked.drop("centre_n").join(chosen, "key").where((F.col("rank") > F.col("at")) & (F.col("component") != F.col("of")) & possible)
         pairs = staged(pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct(), "pairs")
         links = staged(links.unionByName(_confirmed(pairs, docs)), "similar")
         rows = ranked.where(F.col("rank") > n_centres).select("key", "id", "n", "centre", "centre_n")
-        n_centres *= 2
+        n_centres *= MORE_CENTRES
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
