@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skylane.llm import line_dedup, minhash, mixing, packing, page_layouts, page_text, quality, secrets, sharding, vectors, warc
+from skylane.llm import components, line_dedup, minhash, mixing, packing, page_layouts, page_text, quality, secrets, sharding, vectors, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard_id string, n_tokens string, row string"
 
@@ -180,6 +180,16 @@ def test_near_duplicates_against_brute_force(spark):
     assert got == {i: (len(s), g, i == g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_components_of_chains_rings_and_stars(spark):
+    chain = [(i, i + 1) for i in range(1, 12)]
+    ring = [(20, 25), (25, 21), (21, 30), (30, 20)]
+    star = [(40, i) for i in range(41, 45)]
+    odd = [(50, 50), (None, 51), (41, 40)]
+    found = components.components(spark.createDataFrame(chain + ring + star + odd, "a long, b long")).collect()
+    want = {i: 1 for i in range(1, 13)} | {i: 20 for i in (20, 21, 25, 30)} | {i: 40 for i in range(40, 45)}
+    assert len(found) == len(want) and dict(map(tuple, found)) == want
+
+
 def test_vectors_against_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(9)
     bases = rng.standard_normal((8, 16))
