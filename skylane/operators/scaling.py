@@ -2,7 +2,8 @@
 
 Scaling needs a maximum or a minimum over all carriers. That is one small
 aggregate over the already aggregated table, fetched as a few scalars and
-inlined as literals, so no table is funnelled through one task.
+inlined as literals, so no table is funnelled through one task. The table is read
+twice, so callers checkpoint a summary before scaling it.
 """
 
 from __future__ import annotations

@@ -114,13 +114,10 @@ def late_rate_by_carrier(prepared: DataFrame) -> DataFrame:
 def delay_by_origin_airport(prepared: DataFrame) -> DataFrame:
     """Per origin airport id (unmatched included): count, mean delays, late share.
 
-    name, city and state depend on the id alone (the dimension key is unique),
-    so they are carried through the aggregation with ``any_value``.
+    name, city and state depend on the id alone (the dimension key is unique), so
+    they are grouping keys: text in an aggregate function would need a full sort.
     """
-    return prepared.groupBy("origin_airport_id").agg(
-        F.any_value("name").alias("name"),
-        F.any_value("city").alias("city"),
-        F.any_value("state").alias("state"),
+    return prepared.groupBy("origin_airport_id", "name", "city", "state").agg(
         F.count("*").alias("n_flights"),
         F.avg("dep_delay").alias("avg_dep_delay"),
         F.avg("arr_delay").alias("avg_arr_delay"),
@@ -261,15 +258,15 @@ def delay_by_normalized_carrier(prepared: DataFrame) -> DataFrame:
 def late_share_by_origin(prepared: DataFrame) -> DataFrame:
     """Each origin airport's share of all late arrivals, and its own late rate.
 
-    The network total is a single aggregate fetched as one scalar, so the
-    per-airport table is never funnelled through one task.
+    The per-airport counts are checkpointed, so the flights are read once; the
+    network total is summed from them and fetched as one scalar.
     """
-    per_origin = prepared.groupBy("origin_airport_id").agg(
-        F.any_value("name").alias("name"),
-        F.count("*").alias("n_flights"),
-        count_where(is_late()).alias("n_late"),
+    per_origin = (
+        prepared.groupBy("origin_airport_id", "name")
+        .agg(F.count("*").alias("n_flights"), count_where(is_late()).alias("n_late"))
+        .checkpoint(eager=True)
     )
-    total_late = prepared.agg(count_where(is_late()).alias("n")).first()["n"]
+    total_late = per_origin.agg(F.sum("n_late").alias("n")).first()["n"]
     return per_origin.select(
         "origin_airport_id",
         "name",

@@ -252,20 +252,26 @@ def _profile_min_max(profile: DataFrame) -> DataFrame:
 
 
 def carrier_delay_shared_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _shared_scale(summaries.delay_by_carrier(read_flights(spark, tables_dir)))
+    return _shared_scale(summaries.delay_by_carrier(read_flights(spark, tables_dir)).checkpoint(eager=True))
 
 
-def carrier_profile_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _saved_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per carrier, checkpointed so that scaling doesn't aggregate the flights again."""
     joined = joins.join_airports(read_flights(spark, tables_dir), read_airports(spark, tables_dir), "origin")
-    return _profile_min_max(summaries.carrier_profile(joined))
+    return summaries.carrier_profile(joined).checkpoint(eager=True)
+
+
+def carrier_profile_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _profile_min_max(_saved_profile(spark, tables_dir))
 
 
 def carrier_radar_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both radar-chart series, one row per carrier and metric (NULL values kept)."""
-    shared = carrier_delay_shared_scale(spark, tables_dir).select(
+    profile = _saved_profile(spark, tables_dir)
+    shared = _shared_scale(profile).select(
         "carrier", F.col("dep_scaled").alias("dep_shared"), F.col("arr_scaled").alias("arr_shared")
     )
-    minmax = carrier_profile_min_max(spark, tables_dir).select(
+    minmax = _profile_min_max(profile).select(
         "carrier",
         F.col("dep_scaled").alias("dep_minmax"),
         F.col("arr_scaled").alias("arr_minmax"),

@@ -30,6 +30,11 @@ def test_no_report_evaluates_python_per_row(spark, sf001):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
+def test_airport_summaries_need_no_sort(spark, sf001):
+    for name in ("delay_by_origin_airport", "worst_origin_airports"):
+        assert "SortAggregate" not in _plan(getattr(reports, name)(spark, sf001)), name
+
+
 def test_latest_delivery_filter_is_a_broadcast_semi_join(spark, sf001):
     from skylane.sources import feed as feedlib
     from skylane.sources.readers import read_feed
