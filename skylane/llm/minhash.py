@@ -3,8 +3,8 @@
 A document's set of word shingles is hashed once; the hash's first bits choose a bin and each
 bin keeps its smallest value. An empty bin copies that of another one, chosen by a fixed
 random order of its own (optimal densification). Bands of bins are bucket keys; in each bucket all documents
-are compared with one centre, and only buckets that stay divided get further
-centres. Every link is confirmed on the full shingle sets.
+are compared with one centre, and only buckets that stay divided are split further, by the shingles
+that the centre lacks. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylane.llm.common import broadcast_if_few, staged
@@ -26,8 +26,8 @@ MIN_PERCENT = 75
 BIN_BITS, ROWS = 7, 4
 BINS = 1 << BIN_BITS
 BANDS = BINS // ROWS
-# Each round over a bucket that stays divided takes this many times more centres than the one before.
-MORE_CENTRES = 8
+# Buckets of at most this many texts are compared pair by pair where their centre leaves them divided.
+SMALL_BUCKET = 64
 _ORDERS = np.argsort(np.random.default_rng(20).random((BINS, BINS)), axis=1)
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -95,45 +95,90 @@ def _shared(left: pd.Series, right: pd.Series) -> pd.Series:
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+def _beyond(sets: pd.Series, centres: pd.Series) -> pd.Series:
+    """The shingles of each set that its centre lacks."""
+    return pd.Series([np.setdiff1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), assume_unique=True) for a, b in zip(sets, centres)], dtype=object)
+
+
+def _with_sets(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs`` with the full shingle sets of ``a`` and ``b`` as ``a_set`` and ``b_set``."""
     ids = broadcast_if_few(staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared"))
     texts = docs.join(ids, "doc_id", "left_semi")
-    packed, shared = F.pandas_udf(_packed_set, "binary"), F.pandas_udf(_shared, "long")
-    sets = staged(texts.select("doc_id", packed("text").alias("shingles")), "shingles")
+    sets = staged(texts.select("doc_id", F.pandas_udf(_packed_set, "binary")("text").alias("shingles")), "shingles")
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", shared("a_set", "b_set").alias("shared"), (F.length("a_set") / 8 + F.length("b_set") / 8).alias("sizes"))
+    return pairs.join(left, "a").join(right, "b")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    both = _with_sets(staged(pairs.distinct(), "pairs"), docs)
+    both = both.select("a", "b", F.pandas_udf(_shared, "long")("a_set", "b_set").alias("shared"), (F.length("a_set") / 8 + F.length("b_set") / 8).alias("sizes"))
     return both.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * MIN_PERCENT).select("a", "b")
 
 
+def _divided(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several components, with each row's component and the bucket's size."""
+    named = rows.drop("component", "size").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    buckets = named.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return staged(named.join(buckets.where("low < high").select("key", "size"), "key"), "divided")
+
+
+def _centred(rows: DataFrame) -> DataFrame:
+    """The rows with their bucket's ``centre``: the member that meets the most others over all buckets, then the smallest id.
+
+    The original of many varied copies meets more of them than any copy does.
+    """
+    weighed = rows.join(rows.groupBy("id").agg(F.sum("size").alias("met")), "id")
+    centres = weighed.groupBy("key").agg(F.min(F.struct(-F.col("met"), "id", "n", "component")).alias("centre"))
+    return staged(rows.join(centres, "key"), "centred")
+
+
+def _apart(rows: DataFrame, others: DataFrame, on: str, condition: Column) -> DataFrame:
+    """Pairs ``a, b`` of rows ``x`` and ``y`` that meet on a column, belong to different components and satisfy the condition."""
+    met = rows.alias("x").join(others.alias("y"), (F.col(f"x.{on}") == F.col(f"y.{on}")) & (F.col("x.component") != F.col("y.component")) & condition)
+    return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
+
+
 def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links ``a, b`` between similar distinct texts, enough to connect all that buckets bring together.
 
-    ``members`` has ``key, id, n``. Round one compares each bucket's members with its smallest id. While
-    the rest of a bucket belongs to several components, the next rounds take 8, 64, 512... further centres
-    from it, those outside the first component first; so every two members are compared or already connected.
+    ``members`` has ``key, id, n``. All members of a bucket are compared with its centre. A bucket that still holds
+    several components is compared pair by pair if it is small. A larger one is dealt into new buckets, one for each
+    shingle that the centre lacks: two similar texts of which one is not similar to the centre share such a shingle,
+    unless what each shares with the centre is enough for their link. That takes a text shorter than
+    the centre, and those pairs are compared too. New buckets never hold the old centre, so the rounds end.
     """
-    possible = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * MIN_PERCENT
-    centres = members.groupBy("key").agg(F.min(F.struct("id", "n")).alias("c"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    rows = staged(members.join(centres, "key").select("key", "id", "n", F.col("c.id").alias("centre"), F.col("c.n").alias("centre_n")).where("id != centre"), "buckets")
-    pairs = rows.where(possible).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = staged(_confirmed(staged(pairs, "pairs"), docs), "similar")
-    n_centres = MORE_CENTRES
+    links = members.select(F.col("id").alias("a"), F.col("id").alias("b")).where("false")
+    groups = members.select("id", F.col("id").alias("component")).where("false")
+    rows = members
     while True:
-        groups = staged(components(links), "groups")
-        named = rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        named = named.join(groups.select(F.col("id").alias("centre"), F.col("component").alias("first")), "centre", "left").withColumn("first", F.coalesce("first", "centre"))
-        divided = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        order = Window.partitionBy("key").orderBy(F.col("component") == F.col("first"), "id")
-        ranked = staged(named.join(divided, "key", "left_semi").withColumn("rank", F.row_number().over(order)), "ranked")
-        if ranked.isEmpty():
+        met = _divided(rows, groups)
+        if met.isEmpty():
             return links
-        chosen = ranked.where(F.col("rank") <= n_centres).select("key", F.col("id").alias("b"), F.col("n").alias("centre_n"), F.col("component").alias("of"), F.col("rank").alias("at"))
-        pairs = ranked.drop("centre_n").join(chosen, "key").where((F.col("rank") > F.col("at")) & (F.col("component") != F.col("of")) & possible)
-        pairs = staged(pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct(), "pairs")
+        met = _centred(met)
+        possible = F.least("n", "centre.n") * 100 >= F.greatest("n", "centre.n") * MIN_PERCENT
+        star = met.where((F.col("component") != F.col("centre.component")) & possible).select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
+        links = staged(links.unionByName(_confirmed(star, docs)), "similar")
+        met = _divided(met, staged(components(links), "groups"))
+
+        possible = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * MIN_PERCENT
+        small = met.where(F.col("size") <= SMALL_BUCKET)
+        pairs = _apart(small, small, "key", (F.col("x.id") > F.col("y.id")) & possible)
+        large = met.where((F.col("size") > SMALL_BUCKET) & (F.col("id") != F.col("centre.id")))
+        large = staged(large.select(F.col("id").alias("a"), F.col("centre.id").alias("b"), "n", "component", "centre").distinct(), "large")
+        if large.isEmpty():
+            return links.unionByName(_confirmed(pairs, docs))
+        beyond = _with_sets(large, docs).select(F.col("a").alias("id"), "n", "component", "centre", F.col("b").alias("at"), F.pandas_udf(_beyond, "array<long>")("a_set", "b_set").alias("beyond"))
+        beyond = staged(beyond.withColumn("common", F.col("n") - F.size("beyond")), "beyond")
+        # Two sets are similar if they share MIN_PERCENT / (100 + MIN_PERCENT) of their summed sizes.
+        enough = F.least("x.common", "y.common") * (100 + MIN_PERCENT) >= (F.col("x.n") + F.col("y.n")) * MIN_PERCENT
+        unlike = F.col("common") * (100 + MIN_PERCENT) < (F.col("n") + F.col("centre.n")) * MIN_PERCENT
+        outside = beyond.where(unlike & (F.col("common") * 100 >= F.col("n") * MIN_PERCENT)).drop("beyond")
+        shorter = beyond.where(F.col("n") < F.col("centre.n")).drop("beyond")
+        pairs = pairs.unionByName(_apart(outside, shorter, "at", enough & possible))
         links = staged(links.unionByName(_confirmed(pairs, docs)), "similar")
-        rows = ranked.where(F.col("rank") > n_centres).select("key", "id", "n", "centre", "centre_n")
-        n_centres *= MORE_CENTRES
+        groups = staged(components(links), "groups")
+        rows = beyond.select("id", "n", "at", F.explode("beyond").alias("shingle")).select(F.xxhash64("at", "shingle").alias("key"), "id", "n")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -150,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     linked = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = linked.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
     first = staged(first, "distinct-sets")
-    bands = linked.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    bands = linked.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     members = staged(bands.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")), "bands")
     groups = components(_links(members, docs)).withColumnRenamed("id", "first")
     named = first.join(groups, "first", "left").select("set_hash", F.coalesce("component", "first").alias("component"))

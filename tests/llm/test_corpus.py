@@ -161,6 +161,30 @@ def test_line_dedup_against_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("small_bucket", [16, 64])
+def test_near_duplicates_in_a_large_group_of_varied_copies(spark, monkeypatch, small_bucket):
+    """Copies with more or fewer changed words, cut or not: some similar to the original, some only to each other, some to none."""
+    monkeypatch.setattr(minhash, "SMALL_BUCKET", small_bucket)
+    rng = np.random.default_rng(5)
+    original = [f"w{k}" for k in rng.integers(0, 400, 160)]
+    texts = []
+    for k in range(150):
+        words = list(original[: rng.integers(110, 161)] if k % 3 == 0 else original)
+        for at in rng.integers(0, len(words), rng.integers(0, 14)):
+            words[at] = f"v{rng.integers(0, 6)}"
+        texts.append(" ".join(words))
+    sets = [set(minhash.shingle_set(t, minhash._WordHashes()).tolist()) for t in texts]
+    want = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and want[a] != want[b]:
+                low, high = sorted((want[a], want[b]))
+                want = [low if w == high else w for w in want]
+    assert 3 < len(set(want)) < 120
+    got = {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(docs(spark, texts)).collect()}
+    assert [got[k] for k in range(len(texts))] == want
+
+
 def test_near_duplicates_against_brute_force(spark):
     rng, texts = random.Random(8), [None, "", "one two", "One  TWO", " "]
     for _ in range(15):
