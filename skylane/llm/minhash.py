@@ -134,11 +134,18 @@ def _centred(rows: DataFrame) -> DataFrame:
 
 
 def _apart(rows: DataFrame, others: DataFrame, on: str, condition: Column) -> DataFrame:
-    """Pairs ``a, b`` of rows ``x`` and ``y`` that meet on a column, belong to different components and satisfy the condition."""
-    met = rows.alias("x").join(others.alias("y"), (F.col(f"x.{on}") == F.col(f"y.{on}")) & (F.col("x.component") != F.col("y.component")) & condition)
+    """Pairs ``a, b`` of rows ``x`` and ``y`` that meet on a column, belong to different components, have sizes that allow a link and satisfy the condition."""
+    possible = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * MIN_PERCENT
+    apart = F.col("x.component") != F.col("y.component")
+    met = rows.alias("x").join(others.alias("y"), (F.col(f"x.{on}") == F.col(f"y.{on}")) & apart & possible & condition)
     return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
 
 
+def _within(small: DataFrame) -> DataFrame:
+    """Pairs of different components within each small bucket."""
+    return _apart(small, small, "key", F.col("x.id") > F.col("y.id"))
+
+
 def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links ``a, b`` between similar distinct texts, enough to connect all that buckets bring together.
 
@@ -155,15 +162,15 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
         met = _divided(rows, groups)
         if met.isEmpty():
             return links
+        if rows is not members and met.where(F.col("size") > SMALL_BUCKET).isEmpty():
+            return links.unionByName(_confirmed(_within(met), docs))
         met = _centred(met)
         possible = F.least("n", "centre.n") * 100 >= F.greatest("n", "centre.n") * MIN_PERCENT
         star = met.where((F.col("component") != F.col("centre.component")) & possible).select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
         links = staged(links.unionByName(_confirmed(star, docs)), "similar")
         met = _divided(met, staged(components(links), "groups"))
 
-        possible = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * MIN_PERCENT
-        small = met.where(F.col("size") <= SMALL_BUCKET)
-        pairs = _apart(small, small, "key", (F.col("x.id") > F.col("y.id")) & possible)
+        pairs = _within(met.where(F.col("size") <= SMALL_BUCKET))
         large = met.where((F.col("size") > SMALL_BUCKET) & (F.col("id") != F.col("centre.id")))
         large = staged(large.select(F.col("id").alias("a"), F.col("centre.id").alias("b"), "n", "component", "centre").distinct(), "large")
         if large.isEmpty():
@@ -175,7 +182,7 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
         unlike = F.col("common") * (100 + MIN_PERCENT) < (F.col("n") + F.col("centre.n")) * MIN_PERCENT
         outside = beyond.where(unlike & (F.col("common") * 100 >= F.col("n") * MIN_PERCENT)).drop("beyond")
         shorter = beyond.where(F.col("n") < F.col("centre.n")).drop("beyond")
-        pairs = pairs.unionByName(_apart(outside, shorter, "at", enough & possible))
+        pairs = pairs.unionByName(_apart(outside, shorter, "at", enough))
         links = staged(links.unionByName(_confirmed(pairs, docs)), "similar")
         groups = staged(components(links), "groups")
         rows = beyond.select("id", "n", "at", F.explode("beyond").alias("shingle")).select(F.xxhash64("at", "shingle").alias("key"), "id", "n")
