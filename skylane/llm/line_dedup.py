@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from skylane.llm.common import broadcast_if_few, staged
 
 SPACE = " \t\n\x0b\f\r"
-# Sums of this many random bits stay within 64 bits for lines of up to 500,000 words.
-HASH_MASK = (1 << 44) - 1
 
 
 def _words(line: Column) -> Column:
@@ -38,25 +36,25 @@ def _halves(words: Column, n: Column) -> Column:
 
 
 def _at(word: Column, position: Column) -> Column:
-    return F.xxhash64(word, position).bitwiseAND(F.lit(HASH_MASK))
+    return F.xxhash64(word, position)
 
 
-def _sums(words: Column) -> dict[str, Column]:
+def _hashes(words: Column) -> dict[str, Column]:
     """Hash of the whole line, and of the line with each word counted one position earlier."""
-    total = lambda shift: F.aggregate(F.transform(words, lambda w, i: _at(w, i + shift)), F.lit(0).cast("long"), lambda a, x: a + x)
+    total = lambda shift: F.aggregate(F.transform(words, lambda w, i: _at(w, i + shift)), F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
     return {"whole": total(1), "shifted": total(0)}
 
 
 def _variants(lines: DataFrame) -> DataFrame:
     """``at, removed, variant``: each line's hash with the word at ``removed`` taken out, and whole (removed = 0).
 
-    The hash adds up one number per word and position; running sums give that of every
-    variant in one pass, later words counting one position earlier.
+    The hash is the exclusive or of one number per word and position, which no line is too long for;
+    running ones give that of every variant in one pass, later words counting one position earlier.
     """
     words = lines.select("at", "shifted", F.posexplode("words").alias("i", "word"))
     running = Window.partitionBy("at").orderBy("i")
     own, earlier = _at(F.col("word"), F.col("i") + 1), _at(F.col("word"), F.col("i"))
-    variant = F.sum(own).over(running) - own + F.col("shifted") - F.sum(earlier).over(running)
+    variant = F.bit_xor(own).over(running).bitwiseXOR(own).bitwiseXOR(F.col("shifted")).bitwiseXOR(F.bit_xor(earlier).over(running))
     removed = words.select("at", (F.col("i") + 1).alias("removed"), variant.alias("variant"))
     return removed.unionByName(lines.select("at", F.lit(0).alias("removed"), F.col("whole").alias("variant")))
 
@@ -115,7 +113,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     likely = broadcast_if_few(staged(halves.join(shared, "half", "left_semi").select("at").distinct(), "line-candidates"))
     texts = _lines(docs).select(F.struct("doc_id", "line_no").alias("at"), "words").join(likely, "at", "left_semi")
-    near = near_repeats(staged(texts.dropDuplicates(["at"]).withColumns(_sums(words)), "line-texts"))
+    near = near_repeats(staged(texts.dropDuplicates(["at"]).withColumns(_hashes(words)), "line-texts"))
     leaving = firsts.join(near.withColumn("near", F.lit(True)), "at", "left").where("near OR n > 1")
     drops = lines.join(leaving.select("h1", "h2", F.col("at").alias("first"), "near"), ["h1", "h2"]).where("near OR at != first")
     return drops.groupBy("at.doc_id").agg(F.array_sort(F.collect_set("at.line_no")).alias("dropped"))

@@ -161,6 +161,13 @@ def test_line_dedup_against_brute_force(spark):
     assert got == want
 
 
+def test_line_dedup_of_very_long_lines(spark):
+    words = [str(i % 1000) for i in range(600_000)]
+    texts = [" ".join(words), " ".join([*words[:-5], "x", *words[-4:]])]
+    got = line_dedup.drop_repeated_lines(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r["n_dropped_lines"] for r in got] == [0, 1]
+
+
 @pytest.mark.parametrize("small_bucket", [16, 64])
 def test_near_duplicates_in_a_large_group_of_varied_copies(spark, monkeypatch, small_bucket):
     """Copies with more or fewer changed words, cut or not: some similar to the original, some only to each other, some to none."""
