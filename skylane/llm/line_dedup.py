@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from skylane.llm.common import broadcast_if_few, staged
 
 SPACE = " \t\n\x0b\f\r"
+# Shorter lines are often one word apart by chance.
+MIN_WORDS = 5
 
 
 def _words(line: Column) -> Column:
@@ -95,7 +97,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, dropped``: the sorted numbers of the lines that an earlier line repeats."""
     words, n = F.col("words"), F.size("words")
     lines = staged(
@@ -119,7 +121,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     return drops.groupBy("at.doc_id").agg(F.array_sort(F.collect_set("at.line_no")).alias("dropped"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, and the count ``n_dropped_lines``.
 
     A line goes if an earlier one (by doc_id, then line number) has the same words, or if both have at

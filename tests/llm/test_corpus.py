@@ -161,6 +161,12 @@ def test_line_dedup_against_brute_force(spark):
     assert got == want
 
 
+def test_short_lines_but_for_one_word(spark):
+    texts = ["we met at the station\nsee you at noon", "we met at this station\nsee you at ten"]
+    got = line_dedup.drop_repeated_lines(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [texts[0], "see you at ten"]
+
+
 def test_line_dedup_of_very_long_lines(spark):
     words = [str(i % 1000) for i in range(600_000)]
     texts = [" ".join(words), " ".join([*words[:-5], "x", *words[-4:]])]
