@@ -25,7 +25,7 @@ MAX_REPEAT_PERCENT = 50
 # Share of a group's documents that the estimate is built on.
 CORE = 0.75
 # Scale below which differences in a vector's component don't matter; also the side of the cells it is counted in.
-TOLERANCE = (0.05, 0.05, 0.4, 0.15)
+TOLERANCE = (0.05, 0.05, 0.35, 0.1)
 # Chance that an ordinary document lies beyond the distance limit, were vectors normal.
 TAIL = 1e-6
 

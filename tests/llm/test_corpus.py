@@ -92,6 +92,18 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert all(out[i] for i in range(300)) and not any(out[i] for i in range(300, 322))
 
 
+def test_repeats_alone_make_an_outlier(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, rng.randint(60, 200)) for _ in range(300)]
+    words = f"{prose(rng, 55)} " + " ".join([prose(rng, 15)] * 3)
+    short = [f"line{i}" for i in range(8)]
+    lines = "\n".join(f"{prose(rng, 20)}\n{line}" for line in short * 2)
+    assert quality.text_statistics(words)[3:] == (0, 45) and quality.text_statistics(lines)[3:] == (8, 0)
+    out = {r["doc_id"]: r for r in quality.judge(docs(spark, [*texts, words, lines]), min_group=50).collect()}
+    assert all(out[i]["kept"] for i in range(300))
+    assert not any(out[i]["kept"] or out[i]["base_failed"] for i in (300, 301))
+
+
 def test_archive_round_trip(spark, scratch_dir):
     long = "<p>é WARC/1.1\r\n\r\n" + "x" * 100
     rows = [(5, "http://a/ b", long), (2, "u", long), (9, None, long), (3, "u", "tiny"), (4, "u", "tiny"), (6, "u", None)]
