@@ -33,16 +33,21 @@ def _tokens(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, n_features: int = 1 << 14) -> PipelineModel:
-    """Multinomial logistic regression on hashed words of at most ``max_rows`` labelled documents.
+def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """``domain, tokens`` of at most ``max_rows`` labelled documents.
 
     The rows are those with the smallest hashes of their doc_id, so the sample doesn't
     depend on the tables' layout.
     """
     known = labels.select(F.col("doc_id").alias("label_id"), domain_of(F.col("quality"), F.col("toxic")).alias("domain"))
-    known = known.where("domain IS NOT NULL AND label_id IS NOT NULL").orderBy(F.xxhash64("label_id"), "label_id").limit(max_rows)
+    known = known.where("domain IS NOT NULL AND label_id IS NOT NULL").join(docs.select(F.col("doc_id").alias("label_id")), "label_id", "left_semi")
+    known = known.orderBy(F.xxhash64("label_id"), "label_id").limit(max_rows)
     rows = docs.join(F.broadcast(known), docs["doc_id"] == F.col("label_id")).select("domain", _tokens(docs["text"]).alias("tokens"))
-    rows = staged(rows, "domain-training")
+    return staged(rows, "domain-training")
+
+
+def fit_domains(rows: DataFrame, n_features: int = 1 << 14) -> PipelineModel:
+    """Multinomial logistic regression on the hashed words of ``training_rows``."""
     return Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features),
@@ -95,16 +100,16 @@ def mixture_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
 
     Posteriors are rounded to hundredths. Null and empty texts have no tokens and no effect on totals. Repeated
     rows count each time. A domain without any tokens can't be filled and is
-    left out. Without labels of two domains at least, every rate is 1 and the posterior null. Columns of ``docs`` named like
+    left out. Without labelled documents of two domains at least, every rate is 1 and the posterior null. Columns of ``docs`` named like
     an added column keep their name, and the added one gets an underscore.
     """
     keep = list(keep or docs.columns)
     tokens, posterior, rate = (free_name(docs, c) for c in ("n_tokens", "posterior", "rate"))
-    found = labels.select(domain_of(F.col("quality"), F.col("toxic")).alias("d")).where("d IS NOT NULL").distinct().count()
-    if found < 2:
+    training = training_rows(docs, labels)
+    if training.select("domain").distinct().count() < 2:
         unknown = {posterior: F.lit(None).cast("array<double>"), rate: F.lit(1.0)}
         return docs.withColumns({tokens: word_count(F.col("text"))} | unknown).select(*keep, tokens, posterior, rate)
-    model = fit_domains(docs, labels)
+    model = fit_domains(training)
     work = docs.select(F.struct(*keep).alias("row"), word_count(F.col("text")).alias("n_tokens"), _tokens(F.col("text")).alias("tokens"))
     scores = F.transform(vector_to_array("probability"), lambda p: F.round(p, 2))
     missing = F.array_repeat(F.lit(0.0), len(DOMAINS))

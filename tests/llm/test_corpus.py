@@ -262,4 +262,7 @@ def test_empty_tables(spark):
     assert line_dedup.drop_repeated_lines(none).count() == 0
     assert packing.pack(none).count() == 0
     assert quality.judge(none).count() == 0
+    labels = spark.createDataFrame([(7, 1, 0), (8, 0, 0)], "doc_id long, quality int, toxic int")
+    assert mixing.mixture_rates(none, labels).count() == 0
+    assert [r["rate"] for r in mixing.mixture_rates(docs(spark, ["without a label"]), labels).collect()] == [1.0]
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
