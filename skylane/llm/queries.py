@@ -61,11 +61,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_pages(table(spark, tables_dir, "pages"), path)
     found = warc.captures(warc.read_records(spark, path, with_payload=False))
     return found.select(
-        F.col("metadata")[0]["fields"]["page-id"].cast("long").alias("page_id"),
+        F.col("metadata")[0]["fields"]["page-id"].try_cast("long").alias("page_id"),
         F.col("response.payload_bytes"),
         F.col("response.payload_digest"),
         F.col("response.type").alias("record_type"),
-        F.col("first")[0]["fields"]["page-id"].cast("long").alias("refers_to"),
+        F.col("first")[0]["fields"]["page-id"].try_cast("long").alias("refers_to"),
     )
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skylane.llm import components, line_dedup, minhash, mixing, packing, page_layouts, page_text, quality, secrets, sharding, vectors, warc
+from skylane.llm import components, line_dedup, minhash, mixing, packing, page_layouts, page_text, quality, queries, secrets, sharding, vectors, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, shard_id string, n_tokens string, row string"
 
@@ -115,6 +115,13 @@ def test_archive_round_trip(spark, scratch_dir):
     assert got == {i: ("revisit" if i in (5, 9) else "response", 2 if i in (5, 9) else None, None if i in (5, 9) else t or "", digest(t), 1) for i, _, t in rows}
 
 
+def test_archived_pages_without_an_id(spark, scratch_dir):
+    rows = [(None, "u", "x" * 100), (3, "u", "x" * 100), (4, "u", "y")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    got = {(r["page_id"], r["record_type"], r["refers_to"]) for r in queries.archived_pages(spark, scratch_dir).collect()}
+    assert got == {(None, "response", None), (3, "revisit", None), (4, "response", None)}
+
+
 def test_cut_archive_is_an_error():
     record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 10\r\n\r\nabc"
     with pytest.raises(ValueError):
