@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.llm import line_dedup, minhash, mixing, packing, page_text, quality, secrets, sharding, vectors, warc
+from skylane.llm import fill_in_middle, line_dedup, minhash, mixing, packing, page_text, personal_data, quality, secrets, sharding, spelling, vectors, warc
 from skylane.llm.common import table
 from skylane.session import shared_dir
 
@@ -77,3 +77,25 @@ def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, by fixed patterns and by the trained field."""
     return secrets.find_secrets(table(spark, tables_dir, "documents"))
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuts, form and digests of the fill-in-the-middle output of every document and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def spelling_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents with its more common spelling."""
+    return spelling.spelling_variants(table(spark, tables_dir, "documents"))
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the exact formats, and all spans."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents").select("doc_id", "text"), keep=["doc_id"])
+    spans = F.col("personal")
+    listed = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    exact = F.filter(spans, lambda s: s["rank"] <= len(personal_data.EXACT_KINDS))
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.EXACT_KINDS), F.sha2(listed(exact), 256).alias("base_sha256"), listed(spans).alias("spans"))
