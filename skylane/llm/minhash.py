@@ -3,8 +3,8 @@
 A document's set of word shingles is hashed once; the hash's first bits choose a bin and each
 bin keeps its smallest value. An empty bin copies that of another one, chosen by a fixed
 random order of its own (optimal densification). Bands of bins are bucket keys; in each bucket all documents
-are compared with one centre, and only buckets that stay divided are split further, by the shingles
-that the centre lacks. Every link is confirmed on the full shingle sets.
+are compared with one centre, and those of buckets that stay divided once more with others that hold the same
+rare shingles. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ MIN_PERCENT = 75
 BIN_BITS, ROWS = 7, 4
 BINS = 1 << BIN_BITS
 BANDS = BINS // ROWS
-# Buckets of at most this many texts are compared pair by pair where their centre leaves them divided.
-SMALL_BUCKET = 64
 _ORDERS = np.argsort(np.random.default_rng(20).random((BINS, BINS)), axis=1)
 _M1, _M2, _M3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -95,97 +93,74 @@ def _shared(left: pd.Series, right: pd.Series) -> pd.Series:
     )
 
 
-def _beyond(sets: pd.Series, centres: pd.Series) -> pd.Series:
-    """The shingles of each set that its centre lacks."""
-    return pd.Series([np.setdiff1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), assume_unique=True) for a, b in zip(sets, centres)], dtype=object)
+def _listed(sets: pd.Series) -> pd.Series:
+    return sets.map(lambda s: np.frombuffer(s, np.int64))
 
 
-def _with_sets(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``pairs`` with the full shingle sets of ``a`` and ``b`` as ``a_set`` and ``b_set``."""
-    ids = broadcast_if_few(staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared"))
-    texts = docs.join(ids, "doc_id", "left_semi")
-    sets = staged(texts.select("doc_id", F.pandas_udf(_packed_set, "binary")("text").alias("shingles")), "shingles")
-    left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b")
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    both = _with_sets(staged(pairs.distinct(), "pairs"), docs)
+    left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
+    both = pairs.distinct().join(left, "a").join(right, "b")
     both = both.select("a", "b", F.pandas_udf(_shared, "long")("a_set", "b_set").alias("shared"), (F.length("a_set") / 8 + F.length("b_set") / 8).alias("sizes"))
     return both.where(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * MIN_PERCENT).select("a", "b")
 
 
-def _divided(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of buckets that hold several components, with each row's component and the bucket's size."""
-    named = rows.drop("component", "size").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    buckets = named.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return staged(named.join(buckets.where("low < high").select("key", "size"), "key"), "divided")
-
-
-def _centred(rows: DataFrame) -> DataFrame:
-    """The rows with their bucket's ``centre``: the member that meets the most others over all buckets, then the smallest id.
+def _centred(members: DataFrame) -> DataFrame:
+    """The members of shared buckets with their bucket's ``centre``: the one that meets the most others over all buckets, then the smallest id.
 
     The original of many varied copies meets more of them than any copy does.
     """
-    weighed = rows.join(rows.groupBy("id").agg(F.sum("size").alias("met")), "id")
-    centres = weighed.groupBy("key").agg(F.min(F.struct(-F.col("met"), "id", "n", "component")).alias("centre"))
-    return staged(rows.join(centres, "key"), "centred")
-
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = staged(members.join(sizes, "key"), "shared-buckets")
+    weighed = shared.join(shared.groupBy("id").agg(F.sum("size").alias("met")), "id")
+    centres = weighed.groupBy("key").agg(F.min(F.struct(-F.col("met"), "id", "n")).alias("centre"))
+    return shared.join(centres, "key").select("key", "id", "n", F.col("centre.id").alias("centre"), F.col("centre.n").alias("centre_n"))
 
-def _apart(rows: DataFrame, others: DataFrame, on: str, condition: Column) -> DataFrame:
-    """Pairs ``a, b`` of rows ``x`` and ``y`` that meet on a column, belong to different components, have sizes that allow a link and satisfy the condition."""
-    possible = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * MIN_PERCENT
-    apart = F.col("x.component") != F.col("y.component")
-    met = rows.alias("x").join(others.alias("y"), (F.col(f"x.{on}") == F.col(f"y.{on}")) & apart & possible & condition)
-    return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
 
+def _rare_meetings(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of texts (``id, n, component``) in different components that share one of their rarest shingles.
 
-def _within(small: DataFrame) -> DataFrame:
-    """Pairs of different components within each small bucket."""
-    return _apart(small, small, "key", F.col("x.id") > F.col("y.id"))
-
-
-def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links ``a, b`` between similar distinct texts, enough to connect all that buckets bring together.
-
-    ``members`` has ``key, id, n``. All members of a bucket are compared with its centre. A bucket that still holds
-    several components is compared pair by pair if it is small. A larger one is dealt into new buckets, one for each
-    shingle that the centre lacks: two similar texts of which one is not similar to the centre share such a shingle,
-    unless what each shares with the centre is enough for their link. That takes a text shorter than
-    the centre, and those pairs are compared too. New buckets never hold the old centre, so the rounds end.
+    Each text lists its shingles once, the rarest among these texts first. From the first that two similar sets share, both have as many
+    left as they share in all; so it lies in the first quarter of each, and shingles that only one text holds
+    count there but meet nothing. However many varied copies a group has, each text thus brings few keys, and these few texts each.
     """
-    links = members.select(F.col("id").alias("a"), F.col("id").alias("b")).where("false")
-    groups = members.select("id", F.col("id").alias("component")).where("false")
-    rows = members
-    while True:
-        met = _divided(rows, groups)
-        if met.isEmpty():
-            return links
-        if rows is not members and met.where(F.col("size") > SMALL_BUCKET).isEmpty():
-            return links.unionByName(_confirmed(_within(met), docs))
-        met = _centred(met)
-        possible = F.least("n", "centre.n") * 100 >= F.greatest("n", "centre.n") * MIN_PERCENT
-        star = met.where((F.col("component") != F.col("centre.component")) & possible).select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
-        links = staged(links.unionByName(_confirmed(star, docs)), "similar")
-        met = _divided(met, staged(components(links), "groups"))
-
-        pairs = _within(met.where(F.col("size") <= SMALL_BUCKET))
-        large = met.where((F.col("size") > SMALL_BUCKET) & (F.col("id") != F.col("centre.id")))
-        large = staged(large.select(F.col("id").alias("a"), F.col("centre.id").alias("b"), "n", "component", "centre").distinct(), "large")
-        if large.isEmpty():
-            return links.unionByName(_confirmed(pairs, docs))
-        beyond = _with_sets(large, docs).select(F.col("a").alias("id"), "n", "component", "centre", F.col("b").alias("at"), F.pandas_udf(_beyond, "array<long>")("a_set", "b_set").alias("beyond"))
-        beyond = staged(beyond.withColumn("common", F.col("n") - F.size("beyond")), "beyond")
-        # Two sets are similar if they share MIN_PERCENT / (100 + MIN_PERCENT) of their summed sizes.
-        enough = F.least("x.common", "y.common") * (100 + MIN_PERCENT) >= (F.col("x.n") + F.col("y.n")) * MIN_PERCENT
-        unlike = F.col("common") * (100 + MIN_PERCENT) < (F.col("n") + F.col("centre.n")) * MIN_PERCENT
-        outside = beyond.where(unlike & (F.col("common") * 100 >= F.col("n") * MIN_PERCENT)).drop("beyond")
-        shorter = beyond.where(F.col("n") < F.col("centre.n")).drop("beyond")
-        pairs = pairs.unionByName(_apart(outside, shorter, "at", enough))
-        links = staged(links.unionByName(_confirmed(pairs, docs)), "similar")
-        groups = staged(components(links), "groups")
-        rows = beyond.select("id", "n", "at", F.explode("beyond").alias("shingle")).select(F.xxhash64("at", "shingle").alias("key"), "id", "n")
+    held = sets.join(texts, "id").select("id", "n", "component", F.explode(F.pandas_udf(_listed, "array<long>")("shingles")).alias("shingle"))
+    held = staged(held, "held-shingles")
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = held.join(common, "shingle").groupBy("id", "n", "component").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+    alone, first = F.col("n") - F.size("common"), F.col("n") - F.ceil(F.col("n") * MIN_PERCENT / 100) + 1
+    ranked = ranked.withColumn("rare", F.slice("common", F.lit(1), F.greatest(first - alone, F.lit(0)).cast("int")))
+    keys = ranked.select("id", "n", "component", alone.alias("alone"), F.posexplode("rare").alias("place", "key"))
+    keys = staged(keys.select("id", "component", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("left"), "key.shingle"), "rare-shingles")
+    # Two sets are similar if they share MIN_PERCENT / (100 + MIN_PERCENT) of their summed sizes.
+    enough = F.least("x.left", "y.left") * (100 + MIN_PERCENT) >= (F.col("x.n") + F.col("y.n")) * MIN_PERCENT
+    met = keys.alias("x").join(keys.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & enough)
+    return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
+def _groups(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, component`` of distinct texts linked to others that they meet in buckets.
+
+    ``members`` has ``key, id, n``. All members of a bucket are compared with its centre. The texts of buckets that still hold
+    several components are then compared where they share a rare shingle.
+    """
+    met = staged(_centred(members), "centred")
+    ids = broadcast_if_few(staged(met.select(F.col("id").alias("doc_id")).distinct(), "compared"))
+    texts = docs.join(ids, "doc_id", "left_semi")
+    sets = staged(texts.select(F.col("doc_id").alias("id"), F.pandas_udf(_packed_set, "binary")("text").alias("shingles")), "shingles")
+    possible = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * MIN_PERCENT
+    star = met.where((F.col("id") != F.col("centre")) & possible).select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    groups = staged(components(_confirmed(star, sets)), "groups")
+
+    named = met.join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    divided = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    texts = staged(named.join(divided, "key", "left_semi").select("id", "n", "component").distinct(), "divided")
+    if texts.isEmpty():
+        return groups
+    more = staged(_confirmed(_rare_meetings(texts, sets), sets), "similar")
+    if more.isEmpty():
+        return groups
+    return components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -204,7 +179,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = staged(first, "distinct-sets")
     bands = linked.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     members = staged(bands.select(F.explode("bands").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")), "bands")
-    groups = components(_links(members, docs)).withColumnRenamed("id", "first")
+    groups = _groups(members, docs).withColumnRenamed("id", "first")
     named = first.join(groups, "first", "left").select("set_hash", F.coalesce("component", "first").alias("component"))
     out = sketches.select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("set_hash")).alias("set_hash")).join(named, "set_hash", "left")
     component = F.coalesce("component", "doc_id")

@@ -193,10 +193,13 @@ def test_line_dedup_of_very_long_lines(spark):
     assert [r["n_dropped_lines"] for r in got] == [0, 1]
 
 
-@pytest.mark.parametrize("small_bucket", [16, 64])
-def test_near_duplicates_in_a_large_group_of_varied_copies(spark, monkeypatch, small_bucket):
+def _shingles(text):
+    words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
+    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+
+
+def test_near_duplicates_in_a_large_group_of_varied_copies(spark):
     """Copies with more or fewer changed words, cut or not: some similar to the original, some only to each other, some to none."""
-    monkeypatch.setattr(minhash, "SMALL_BUCKET", small_bucket)
     rng = np.random.default_rng(5)
     original = [f"w{k}" for k in rng.integers(0, 400, 160)]
     texts = []
@@ -205,7 +208,7 @@ def test_near_duplicates_in_a_large_group_of_varied_copies(spark, monkeypatch, s
         for at in rng.integers(0, len(words), rng.integers(0, 14)):
             words[at] = f"v{rng.integers(0, 6)}"
         texts.append(" ".join(words))
-    sets = [set(minhash.shingle_set(t, minhash._WordHashes()).tolist()) for t in texts]
+    sets = [_shingles(t) for t in texts]
     want = list(range(len(texts)))
     for b in range(len(texts)):
         for a in range(b):
@@ -226,7 +229,7 @@ def test_near_duplicates_against_brute_force(spark):
             for _ in range(rng.randint(0, max(1, len(base) // 60))):
                 copy[rng.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
-    sets = [set(minhash.shingle_set(t, minhash._WordHashes()).tolist()) for t in texts]
+    sets = [_shingles(t) for t in texts]
     group = list(range(len(texts)))
     for _ in texts:
         for a, b in itertools.combinations(range(len(texts)), 2):
