@@ -52,10 +52,10 @@ def tree_bins(n_carrier_values: int) -> int:
     return max(MIN_TREE_BINS, n_carrier_values + 1)
 
 
-def tree_fit(train: DataFrame, n_carrier_values: int, seed: int = 42) -> DecisionTreeClassificationModel:
-    """Gini classification tree of depth at most 5; carrier index is categorical."""
+def tree_fit(train: DataFrame, n_carrier_values: int, seed: int = 42, max_depth: int = TREE_MAX_DEPTH) -> DecisionTreeClassificationModel:
+    """Gini classification tree of depth at most ``max_depth``; carrier index is categorical."""
     dt = DecisionTreeClassifier(
-        featuresCol="features", labelCol="label", maxDepth=TREE_MAX_DEPTH, maxBins=tree_bins(n_carrier_values),
+        featuresCol="features", labelCol="label", maxDepth=max_depth, maxBins=tree_bins(n_carrier_values),
         impurity="gini", seed=seed,
     )
     return dt.fit(train)

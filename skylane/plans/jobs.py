@@ -9,10 +9,13 @@ version instead of recomputing lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skylane.operators import distributions, joins, quality, sampling, scaling, summaries
 from skylane.plans import preparation, training
+from skylane.sources.readers import csv_scan
+from skylane.sources.schemas import AIRPORTS_SCHEMA, FLIGHTS_SCHEMA
 from skylane.sources.store import TableStore
 
 DAILY_TABLES = [
@@ -90,3 +93,17 @@ def chart_tables_export(flights: DataFrame, airports: DataFrame, store: TableSto
     versions["delay_by_weekday_carrier"] = store.write_version(summaries.delay_by_weekday_carrier(sample), "delay_by_weekday_carrier")
     store.commit_all(versions)
     return store.table_counts(CHART_TABLES)
+
+
+def flights_csv_run(spark: SparkSession, flights_csv: str, airports_csv: str, store: TableStore) -> DataFrame:
+    """From headed CSV files of flights (seven columns, no date) and airports to the stored cleaned table and trained models.
+
+    Columns are found by name, so their order doesn't matter; text may hold line breaks. The
+    late-arrival models are trained on the cleaned rows and kept in ``store``. Returns the cleaned table.
+    """
+    seven = StructType([f for f in FLIGHTS_SCHEMA if f.name != "flight_date"])
+    flights = csv_scan(spark, flights_csv, seven, line_breaks=True)
+    airports = csv_scan(spark, airports_csv, AIRPORTS_SCHEMA, line_breaks=True)
+    prepared = preparation.run_preparation(flights, airports, store)
+    store.replace(training.train_and_evaluate(prepared, store=store), "model_metrics")
+    return prepared

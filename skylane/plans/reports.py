@@ -15,6 +15,7 @@ from skylane import session
 from skylane.functions.columns import late_label, late_label_nullable, weekday_name
 from skylane.operators import (
     cleaning,
+    comparisons,
     distributions,
     feed_reports,
     features,
@@ -26,7 +27,7 @@ from skylane.operators import (
     scaling,
     summaries,
 )
-from skylane.plans import feed_load, jobs, preparation, training
+from skylane.plans import backtest, feed_load, forecast, jobs, merged_flights, preparation, training
 from skylane.sources import feed as feedlib
 from skylane.sources.readers import csv_scan as csv_scan_reader
 from skylane.sources.readers import read_airports, read_feed, read_flights, write_csv
@@ -448,7 +449,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = store.version_path("flights_csv", version)
     write_csv(read_flights(spark, tables_dir).toDF(*CSV_HEADER), path)
     store.commit("flights_csv", version, n_rows=0)
-    return csv_scan_reader(spark, path, FLIGHTS_SCHEMA)
+    return csv_scan_reader(spark, path, FLIGHTS_SCHEMA, line_breaks=True)
 
 
 def parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -512,3 +513,45 @@ def route_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_latency_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_reports.delivery_latency_by_carrier(read_feed(spark, tables_dir))
+
+
+# -- delivered flights and models ----------------------------------------------------------------
+
+
+def carrier_delay_like_for_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.carrier_delay_like_for_like(_prepared(spark, tables_dir))
+
+
+def delay_factor_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.delay_factor_strength(read_flights(spark, tables_dir))
+
+
+def merge_delivered_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights with the delivered ones merged in, run by run as they arrive; later deliveries correct earlier runs."""
+    store = _store(spark, "merge_delivered_flights", tables_dir)
+    flights, feed = read_flights(spark, tables_dir), read_feed(spark, tables_dir)
+    for cutoff in feed_load.run_cutoffs(feed, every_days=182):
+        merged_flights.merge_delivered_flights(flights, feed.where(F.col("received_at") <= F.lit(cutoff)), store)
+    return merged_flights.merge_delivered_flights(flights, feed, store)
+
+
+def monthly_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest.monthly_model_backtest(read_flights(spark, tables_dir))
+
+
+def choose_late_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.choose_late_model(read_flights(spark, tables_dir), _store(spark, "choose_late_model", tables_dir))
+
+
+def forecast_delivered_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn from flights, store the model, and forecast every delivered flight with the stored copy."""
+    store = _store(spark, "forecast_delivered_flights", tables_dir)
+    forecast.train_forecast(read_flights(spark, tables_dir), store)
+    return forecast.forecast_flights(_feed_rows(spark, tables_dir), store, ["file_name", "line_no"])
+
+
+def score_delivered_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and store the linear model, then score delivered flights with the stored copy alone."""
+    store = _store(spark, "score_delivered_flights", tables_dir)
+    training.save_linear_model(read_flights(spark, tables_dir), store)
+    return training.score_delivered_rows(_feed_rows(spark, tables_dir), store)

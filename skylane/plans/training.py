@@ -8,19 +8,20 @@ scoring all read the same rows without recomputing the split.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylane.functions.columns import late_label
+from skylane.functions.columns import late_label, null_safe_row_hash
 from skylane.operators import features, metrics, models, sampling
-from skylane.operators.joins import broadcast_if_small
+from skylane.plans import forecast
 from skylane.sources.schemas import FEATURE_COLUMNS
 from skylane.sources.store import TableStore, new_version
 
@@ -148,6 +149,15 @@ def save_linear_model(flights: DataFrame, store: TableStore) -> str:
     return save_model(indexer, models.linear_fit(features.assemble(flights, indexer)), store, LINEAR_MODEL)
 
 
+def score_delivered_rows(typed: DataFrame, store: TableStore) -> DataFrame:
+    """``file_name, line_no, score, prediction`` of every complete delivered row, from the stored linear model and carrier index.
+
+    A carrier that the index lacks gets the number of carriers it holds. The flights that the model was fitted on aren't read.
+    """
+    scored = models.linear_score(load_model(store, LINEAR_MODEL), features.complete_feature_rows(typed))
+    return scored.select("file_name", "line_no", "score", "prediction")
+
+
 def score_with_saved_model(flights: DataFrame, store: TableStore) -> DataFrame:
     """Score every complete row with the stored linear model and the carrier index it was fitted with."""
     rows = features.complete_feature_rows(flights).withColumn("label", late_label("arr_delay"))
@@ -177,39 +187,24 @@ def logistic_delay_model(flights: DataFrame, seed: int = 42) -> DataFrame:
 DEPARTURE_INPUTS = ["day_of_month", "day_of_week", "carrier", "origin_airport_id", "dest_airport_id"]
 
 
-def departure_delay_model(flights: DataFrame, seed: int = 42, smoothing: float = 20.0) -> DataFrame:
+def departure_delay_model(flights: DataFrame, seed: int = 42) -> DataFrame:
     """Predict departure delay from calendar, carrier and airports only.
 
-    Each input is target-encoded on the training rows (its smoothed mean
-    departure delay, shrunk toward the overall mean by ``smoothing`` rows), and
-    a least-squares model combines the five encodings. The encodings are
-    per-value aggregates joined back to the rows; arrival delay is not used.
+    Each input's value stands for its mean departure delay, for training rows over the other folds alone, and
+    least squares combines the five means. Arrival delay is not used.
     Reports rmse, mae and the rmse of always predicting the training mean.
     """
     spark = flights.sparkSession
-    cond = F.col("dep_delay").isNotNull()
-    for c in DEPARTURE_INPUTS:
-        cond = cond & F.col(c).isNotNull()
-    split = sampling.split_rows(flights.where(cond), 0.8, seed).checkpoint(eager=True)
-    train = split.where(F.col("split") == "train")
-    mean = train.agg(F.avg("dep_delay")).first()[0]
-    mean = 0.0 if mean is None else float(mean)
-    encoded = split
-    enc_cols = []
-    for c in DEPARTURE_INPUTS:
-        name = f"te_{c}"
-        enc = train.groupBy(c).agg(
-            ((F.sum("dep_delay") + F.lit(smoothing * mean)) / (F.count("*") + F.lit(smoothing))).alias(name)
-        )
-        encoded = encoded.join(broadcast_if_small(enc), c, "left").withColumn(name, F.coalesce(F.col(name), F.lit(mean)))
-        enc_cols.append(name)
-    assembled = VectorAssembler(inputCols=enc_cols, outputCol="features").transform(encoded).select(
-        "split", F.col("dep_delay").cast("double").alias("y"), "features"
-    ).checkpoint(eager=True)
-    model = LinearRegression(featuresCol="features", labelCol="y", predictionCol="pred", solver="normal").fit(
-        assembled.where(F.col("split") == "train")
-    )
-    scored = model.transform(assembled)
+    inputs, targets = {c: F.col(c) for c in DEPARTURE_INPUTS}, {"dep_delay": F.col("dep_delay").cast("double")}
+    known = flights.where(" AND ".join(f"{c} IS NOT NULL" for c in [*DEPARTURE_INPUTS, "dep_delay"]))
+    fold = F.when(F.col("split") == "train", forecast.fold_of(flights.columns, seed)).otherwise(forecast.ALL)
+    split = sampling.split_rows(known, 0.8, seed).withColumn("fold", fold).checkpoint(eager=True)
+    train = F.col("split") == "train"
+    means = forecast.value_means(split.where(train), inputs, targets).checkpoint(eager=True)
+    encoded = forecast.with_means(split, means, inputs).checkpoint(eager=True)
+    weights = forecast.fit_weights(encoded.where(train), inputs, targets)
+    mean = float(split.where(train).agg(F.avg("dep_delay")).first()[0] or 0.0)
+    scored = encoded.select("split", F.col("dep_delay").alias("y"), forecast.predictions(weights, inputs, targets)["dep_delay"].alias("pred"))
     summary = scored.groupBy("split").agg(
         F.sqrt(F.avg((F.col("pred") - F.col("y")) ** 2)).alias("rmse"),
         F.avg(F.abs(F.col("pred") - F.col("y"))).alias("mae"),
@@ -222,3 +217,53 @@ def departure_delay_model(flights: DataFrame, seed: int = 42, smoothing: float =
         for m in ("rmse", "mae", "baseline_rmse"):
             rows.append((split_name, m, None if r is None else float(r[m])))
     return spark.createDataFrame(rows, SPLIT_METRIC_SCHEMA)
+
+
+CHOSEN_LATE_MODEL = "chosen_late_model"
+CANDIDATES = ("linear", "tree_3", "tree_5", "tree_8", "logistic")
+
+
+def _fit_candidate(name: str, rows: DataFrame, n_carriers: int, seed: int) -> Model:
+    if name == "linear":
+        return models.linear_fit(rows)
+    if name == "logistic":
+        return models.logistic_fit(rows)
+    return models.tree_fit(rows, n_carriers, seed, max_depth=int(name.removeprefix("tree_")))
+
+
+def _late_auc(name: str, model: Model, rows: DataFrame) -> float | None:
+    scored = model.transform(rows)
+    score = F.col("score") if name == "linear" else F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return metrics.roc_auc_value(scored.select("label", score.cast("double").alias("late_score")), "late_score")
+
+
+def choose_late_model(flights: DataFrame, store: TableStore, n_folds: int = 3, seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """``candidate, cv_auc, chosen, test_auc``: the late-arrival models compared by cross-validation on the training rows.
+
+    All candidates see the same folds; equal rows share one. The best mean area under the ROC curve wins (ties: the first of
+    CANDIDATES), and only that model is fitted on all training rows, scored once on the test rows and
+    stored. ``parallelism`` fits run at a time. A fold with one class only doesn't count.
+    """
+    indexer = features.fit_carrier_indexer(flights, handle_invalid="keep")
+    _, train, test = split_features(flights, indexer=indexer, seed=seed)
+    fold = F.pmod(null_safe_row_hash([*FEATURE_COLUMNS, "label"], seed=seed + 1), F.lit(n_folds))
+    train = train.withColumn("fold", fold).checkpoint(eager=True)
+    n_carriers = len(indexer.labels) + 1
+
+    def judge(task: tuple[str, int]) -> float | None:
+        name, k = task
+        part = train.where(F.col("fold") != k)
+        return _late_auc(name, _fit_candidate(name, part, n_carriers, seed), train.where(F.col("fold") == k))
+
+    tasks = [(name, k) for name in CANDIDATES for k in range(n_folds)]
+    with ThreadPoolExecutor(parallelism) as pool:
+        found = dict(zip(tasks, pool.map(judge, tasks)))
+    means = {}
+    for name in CANDIDATES:
+        areas = [found[name, k] for k in range(n_folds) if found[name, k] is not None]
+        means[name] = sum(areas) / len(areas) if areas else None
+    best = max(CANDIDATES, key=lambda name: -1.0 if means[name] is None else means[name])
+    model = _fit_candidate(best, train, n_carriers, seed)
+    save_model(indexer, model, store, CHOSEN_LATE_MODEL)
+    rows = [(name, means[name], name == best, _late_auc(name, model, test) if name == best else None) for name in CANDIDATES]
+    return flights.sparkSession.createDataFrame(rows, "candidate string, cv_auc double, chosen boolean, test_auc double")

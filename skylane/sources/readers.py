@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylane.sources.schemas import (
@@ -35,20 +36,29 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flight_feed", FEED_SCHEMA)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read flights or airports from CSV files with a header line.
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = False) -> DataFrame:
+    """Read flights or airports from CSV files with a header line; columns are found by name.
 
-    With a schema the header names are ignored and the declared types are used;
-    without one Spark infers types with an extra pass over the files. Columns named
-    as in the delivered header are renamed to the library's, also where some are missing.
-    Quoted text may hold line breaks and quotes; an empty field is NULL, a quoted empty one the empty string.
+    With a schema the result has its columns and types, whatever the order in the file, and other columns of
+    the file are left out; a value that doesn't fit its type is NULL, and a missing column is an error. Without one Spark infers
+    types with an extra pass over the files. Names of the delivered header are first renamed to the library's.
+    An empty field is NULL, a quoted empty one the empty string, and a text of one NUL character NULL.
+    Quoted text may hold line breaks only with ``line_breaks``; each file is then read by one task, else large files are split.
+    All files of a folder must have the same header.
     """
-    reader = spark.read.options(header=True, multiLine=True, nullValue="\0", **TEXT_AS_IS)
+    reader = spark.read.options(header=True, multiLine=line_breaks, nullValue="\0", inferSchema=schema is None, **TEXT_AS_IS)
+    df = reader.csv(path)
+    df = df.withColumnsRenamed(dict(zip(CSV_HEADER, FLIGHT_COLUMNS)))
     if schema is None:
-        df = reader.option("inferSchema", True).csv(path)
-    else:
-        df = reader.option("enforceSchema", True).schema(schema).csv(path)
-    return df.withColumnsRenamed(dict(zip(CSV_HEADER, FLIGHT_COLUMNS)))
+        return df
+    missing = [f.name for f in schema if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
+
+
+# A file read by one task stays within a task's memory.
+CSV_ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -58,7 +68,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     survives a round trip.
     """
     (
-        df.write.options(header=True, **TEXT_AS_IS)
+        df.write.options(header=True, maxRecordsPerFile=CSV_ROWS_PER_FILE, **TEXT_AS_IS)
         .mode("errorifexists")
         .csv(path)
     )

@@ -93,7 +93,7 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch_dir):
     rows = [("line\nbreak", 1), ("", 2), (None, 3), ('say "hi", twice', 4), (" padded ", 5), ("back\\slash\\", 6)]
     df = spark.createDataFrame(rows, "carrier string, n int")
     write_csv(df, f"{scratch_dir}/odd")
-    back = csv_scan(spark, f"{scratch_dir}/odd", df.schema)
+    back = csv_scan(spark, f"{scratch_dir}/odd", df.schema, line_breaks=True)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
 
 
