@@ -1,7 +1,7 @@
 """Dropping lines that an earlier line repeats, exactly or but for one word.
 
-Every line stands for its sequence of words. Two lines are one word apart if taking
-at most one word out of each leaves equal sequences. So each line emits, as hashed keys, itself and
+Every line stands for its sequence of words. Two lines are one word apart if one word was inserted, removed or
+replaced in place; a word that moved is no such edit. Taking that word out of each leaves equal sequences. So each line emits, as hashed keys, itself and
 all its variants with one word removed; equal keys meet, the actual words are compared,
 and the earliest line stays.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylane.llm.common import broadcast_if_few, staged
+from skylane.llm.common import broadcast_if_few, free_name, staged
 
 SPACE = " \t\n\x0b\f\r"
 # Shorter lines are often one word apart by chance.
@@ -133,9 +133,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     drops = staged(repeated_lines(docs.select("doc_id", "text"), min_words), "line-drops")
     few = drops.agg(F.coalesce(F.sum(F.size("dropped") + 10), F.lit(0))).first()[0] <= 10_000_000
-    drops = drops.select(F.col("doc_id").alias("drop_doc_id"), F.col("dropped").alias("drop_lines"))
-    joined = docs.join(F.broadcast(drops) if few else drops, docs["doc_id"].eqNullSafe(F.col("drop_doc_id")), "left")
-    lines, dropped = F.split(docs["text"], "\n"), F.col("drop_lines")
+    owner, numbers = free_name(docs, "drop_doc_id"), free_name(docs, "drop_lines")
+    drops = drops.select(F.col("doc_id").alias(owner), F.col("dropped").alias(numbers))
+    joined = docs.join(F.broadcast(drops) if few else drops, docs["doc_id"].eqNullSafe(F.col(owner)), "left")
+    lines, dropped = F.split(docs["text"], "\n"), F.col(numbers)
     # The lines between two dropped ones are copied as a slice.
     kept = F.flatten(
         F.transform(

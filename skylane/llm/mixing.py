@@ -70,11 +70,12 @@ def _rate(posterior: Column, steps: Sequence[Sequence[float]]) -> Column:
     return F.aggregate(history, F.lit(1.0), move)
 
 
-def fit_rates(scored: DataFrame, shares: Sequence[float], anchor: int, max_steps: int = 60, tolerance: float = 1e-3) -> list[list[float]]:
+def fit_rates(scored: DataFrame, shares: Sequence[float], anchor: int, tolerance: float = 1e-3) -> list[list[float]]:
     """Projected-gradient steps towards the token totals, for rows of ``n_tokens, posterior``.
 
     Minimises the squared gaps between expected and target totals, each relative to the domain's
-    present total; with that scale a full gradient step never overshoots. Rows with equal posteriors get equal
+    present total; with that scale a full gradient step never overshoots. Steps end once the totals are within ``tolerance`` of the targets, or
+    no longer move, where no nonnegative rates come nearer. Rows with equal posteriors get equal
     rates, so they are summed once and each step reads those sums.
     """
     k = len(shares)
@@ -88,10 +89,11 @@ def fit_rates(scored: DataFrame, shares: Sequence[float], anchor: int, max_steps
 
     present = totals()
     targets = [present[anchor] * s / shares[anchor] for s in shares]
-    now = present
-    while len(steps) < max_steps and any(abs(a - t) > tolerance * max(t, 1.0) for a, t in zip(now, targets) if t or a):
+    now, moved = present, True
+    while moved and any(abs(a - t) > tolerance * max(t, 1.0) for a, t in zip(now, targets) if t or a):
         steps.append([(a - t) / p if p > 0 else 0.0 for a, t, p in zip(now, targets, present)])
-        now = totals()
+        before, now = now, totals()
+        moved = any(abs(a - b) > 1e-4 * max(t, 1.0) for a, b, t in zip(now, before, targets))
     return steps
 
 

@@ -41,13 +41,20 @@ OTHER_SIZE, WORD_SIZE, NUMBERS = 48, 64, 4
 PATH_SIZE = len(KNOWN) + OTHER_SIZE
 SIZE = PATH_SIZE + WORD_SIZE + NUMBERS
 HIDDEN = 24
+# Blocks whose features are held at once; a longer page is read in parts of this size.
+PART = 8_192
 
 
-# A comment, a whole element whose content is no markup, a tag with its attributes, or any other declaration.
+# A comment, a tag with its attributes, or any other declaration. A quote opens a value only after an equals sign, and a tag that isn't closed
+# ends where the next begins. No part gives back what it took, so time grows with the page's length.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>(.*?)(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(?:>|(?=<)|\Z)|<[!?/][^<>]*+(?:>|(?=<)|\Z)""",
     re.I | re.S,
 )
+# Elements whose content is no markup, with their ends.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for tag in ("script", "style", "textarea", "title")}
+# Elements inside this many others count as siblings, as in browsers.
+MAX_DEPTH = 512
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -66,10 +73,11 @@ def _path_place(token: str) -> tuple[int, float]:
 class Element:
     """An open element and, through ``above``, the path to it; pages of a batch share equal paths."""
 
-    __slots__ = ("tag", "above", "below", "path", "leaf", "unseen", "link", "paragraph")
+    __slots__ = ("tag", "depth", "above", "below", "path", "leaf", "unseen", "link", "paragraph")
 
     def __init__(self, tag: str, above: Element | None, attributes: str = ""):
         self.tag, self.above, self.below = tag, above, {}
+        self.depth = above.depth + 1 if above else 0
         self.path = np.zeros(PATH_SIZE, np.float32) if above is None else above.path.copy()
         names = " ".join("".join(found) for found in _NAMES.findall(attributes))
         for token in {tag} | _name_parts(names):
@@ -81,6 +89,8 @@ class Element:
         self.paragraph = self if tag == "p" else above and above.paragraph
 
     def opened(self, tag: str, attributes: str) -> Element:
+        if self.depth >= MAX_DEPTH:
+            return self.above.opened(tag, attributes)
         found = self.below.get((tag, attributes))
         if found is None:
             found = self.below[tag, attributes] = Element(tag, self, attributes)
@@ -130,23 +140,27 @@ def page_blocks(html: str | None, root: Element | None = None) -> list[Block]:
             if at.link:
                 linked += len(text)
 
-    for found in _TAG.finditer(html):
+    while found := _TAG.search(html, done):
         if found.start() > done:
             read(html[done : found.start()])
         done = found.end()
-        tag = found[4]
+        tag = found[2]
         if tag is None:
-            if found[1] and found[1].lower() == "textarea":
-                flush()
             continue
         tag = tag.lower()
+        if tag in _RAW and not found[1]:
+            end = _RAW[tag].search(html, done)
+            done = end.end() if end else len(html)
+            if tag == "textarea":
+                flush()
+            continue
         if tag not in INLINE:
             if tag == "br":
                 parts.append(" ")
                 continue
             if parts:
                 flush()
-        if found[3]:
+        if found[1]:
             at = at.closed(tag)
         elif tag not in VOID:
             if tag not in INLINE:
@@ -156,8 +170,8 @@ def page_blocks(html: str | None, root: Element | None = None) -> list[Block]:
                     at = at.paragraph.above
                 if tag in ITEMS:
                     at = at.closed(tag, ITEMS[tag])
-            if found[5][-1:] != "/":
-                at = at.opened(tag, found[5])
+            if found[3][-1:] != "/":
+                at = at.opened(tag, found[3])
     read(html[done:])
     flush()
     return blocks
@@ -198,11 +212,11 @@ class BlockLabeller:
             start[HIDDEN : 2 * HIDDEN] = 1  # remember at first
             self.weights |= {f"{way}_x": scale(SIZE, 4 * HIDDEN) * 0.5, f"{way}_h": scale(HIDDEN, 4 * HIDDEN), f"{way}_b": start}
 
-    def _read(self, way: str, x: np.ndarray, mask: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
+    def _read(self, way: str, x: np.ndarray, mask: np.ndarray, keep: bool, state: tuple | None = None) -> tuple[np.ndarray, list, tuple]:
         w = self.weights
         gates = x @ w[f"{way}_x"] + w[f"{way}_b"]
         n, steps = mask.shape
-        h = c = np.zeros((n, HIDDEN), np.float32)
+        h, c = state or (np.zeros((n, HIDDEN), np.float32),) * 2
         out, tape = np.zeros((n, steps, HIDDEN), np.float32), []
         for t in range(steps) if way == "on" else range(steps - 1, -1, -1):
             g = gates[:, t] + h @ w[f"{way}_h"]
@@ -215,7 +229,7 @@ class BlockLabeller:
                 tape.append((t, h, c, i, f, o, u, squashed, m))
             h, c = m * o * squashed + (1 - m) * h, m * new + (1 - m) * c
             out[:, t] = h
-        return out, tape
+        return out, tape, (h, c)
 
     def logits(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
         both = np.concatenate([self._read(way, x, mask, False)[0] for way in ("on", "back")], axis=2)
@@ -246,6 +260,18 @@ class BlockLabeller:
             grads[f"{way}_x"], grads[f"{way}_b"] = x.reshape(-1, SIZE).T @ flat, flat.sum(axis=0)
         return grads
 
+    def label_long(self, blocks: list[Block], words: dict[str, tuple[int, float]]) -> np.ndarray:
+        """Which blocks of one page belong to the article; both directions are read part by part, so only one part's features are held."""
+        total = np.full(len(blocks), self.weights["bias"][0], np.float32)
+        starts, mask = range(0, len(blocks), PART), np.ones((1, PART), np.float32)
+        for k, way in enumerate(("on", "back")):
+            state, weights = None, self.weights["out"][k * HIDDEN : (k + 1) * HIDDEN]
+            for start in starts if way == "on" else reversed(starts):
+                x = _features(blocks[start : start + PART], words)[None]
+                out, _, state = self._read(way, x, mask[:, : x.shape[1]], False, state)
+                total[start : start + PART] += out[0] @ weights + (x[0] @ self.weights["skip"] if way == "on" else 0)
+        return total > 0
+
     def predict(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """Per page, which blocks belong to the article."""
         out: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
@@ -311,13 +337,28 @@ def main_text(pages: DataFrame, model: BlockLabeller | None = None) -> DataFrame
 
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words: dict[str, tuple[int, float]] = {}
+        join = lambda blocks, labels: " ".join(b.text for b, main in zip(blocks, labels) if main)
         for batch in batches:
-            out = []
-            for start in range(0, len(batch), 512):
-                root = Element("", None)
-                pages_blocks = [page_blocks(html, root) for html in batch.iloc[start : start + 512]]
-                labels = model.predict([_features(blocks, words) for blocks in pages_blocks])
-                out += [" ".join(b.text for b, main in zip(blocks, y) if main) for blocks, y in zip(pages_blocks, labels)]
+            out: list[str] = [""] * len(batch)
+            root, waiting, size = Element("", None), [], 0
+
+            def label() -> None:
+                for (i, blocks), labels in zip(waiting, model.predict([_features(blocks, words) for _, blocks in waiting])):
+                    out[i] = join(blocks, labels)
+                waiting.clear()
+
+            for i, html in enumerate(batch):
+                blocks = page_blocks(html, root)
+                if len(blocks) > PART:
+                    out[i] = join(blocks, model.label_long(blocks, words))
+                    root = Element("", None)
+                    continue
+                if waiting and size + len(blocks) > PART:
+                    label()
+                    root, size = Element("", None), 0
+                waiting.append((i, blocks))
+                size += len(blocks)
+            label()
             yield pd.Series(out, dtype=object)
 
     text = F.pandas_udf(extract, "string")

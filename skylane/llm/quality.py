@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylane.llm.common import staged
+from skylane.llm.common import broadcast_if_few, staged
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -140,10 +140,10 @@ def judge(docs: DataFrame, min_group: int = 200, keep: Sequence[str] | None = No
     docs = docs.drop(*added)
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
     statistics = F.pandas_udf(_statistics, ", ".join(f"{name} long" for name in STATISTICS))
-    rows = docs.withColumn("statistics", statistics("text"))
     keep = [c for c in keep or docs.columns if c not in added]
-    held = list(dict.fromkeys([*keep, "lang", "source"]))
-    rows = staged(rows.select(*held, "statistics.*").withColumn("base_failed", failed), "quality")
+    # The caller's columns travel in one struct, so that none clashes with a name used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "lang", "source", statistics("text").alias("statistics"))
+    rows = staged(rows.select("row", "lang", "source", "statistics.*").withColumn("base_failed", failed), "quality")
     n = F.greatest(F.col("n_words"), F.lit(1))
     vector = F.array(
         F.log(F.greatest(F.col("word_chars"), F.lit(1)) / n), F.sqrt(F.col("n_symbols") / n), F.log1p(F.col("n_dup_lines")), F.sqrt(F.col("n_repeat_words") / n)
@@ -179,6 +179,7 @@ def judge(docs: DataFrame, min_group: int = 200, keep: Sequence[str] | None = No
     distance = sum(
         (F.col("gap")[i] * F.col("gap")[j] * F.col("fit.inverse")[i * len(dims) + j] for i in dims for j in dims), F.lit(0.0)
     )
-    judged = rows.withColumns({"v": vector, "own": group}).join(chosen, "own", "left").withColumn("gap", gap).withColumn("distance", F.sqrt(F.greatest(distance, F.lit(0.0))))
+    # One row per language and source; broadcast, a large group needn't meet in one task.
+    judged = rows.withColumns({"v": vector, "own": group}).join(broadcast_if_few(staged(chosen, "quality-chosen"), 100_000), "own", "left").withColumn("gap", gap).withColumn("distance", F.sqrt(F.greatest(distance, F.lit(0.0))))
     limit = math.sqrt(_chi2_limit(1 - TAIL, len(dims)))
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))).select(*keep, *added)
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))).select("row.*", *added)

@@ -77,16 +77,17 @@ def shard(df: DataFrame, max_bytes: int, keys: Sequence[str] = ("doc_id",), n_by
     ``df`` named like an added column keep their name, and the added one gets an underscore.
     """
     h, size = free_name(df, "key_hash"), free_name(df, "row_bytes")
+    heavy_hash, cell, buckets = (free_name(df, c) for c in ("heavy_hash", "cell", "buckets"))
     mask = (1 << MAX_BITS) - 1
     rows = df.withColumn(size, row_bytes(df) if n_bytes is None else n_bytes).withColumn(h, F.xxhash64(*[F.col(f"`{k}`") for k in keys]).bitwiseAND(F.lit(mask)))
     narrow = rows.groupBy(F.col(h).alias("key_hash")).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(size).alias("n_bytes"))
     narrow = staged(narrow, "shard-sizes")
-    heavy = narrow.where((F.col("n_bytes") > max_bytes) & (F.col("n_rows") > 1)).select(F.col("key_hash").alias("heavy_hash"))
+    heavy = narrow.where((F.col("n_bytes") > max_bytes) & (F.col("n_rows") > 1)).select(F.col("key_hash").alias(heavy_hash))
     if not heavy.isEmpty():
         own = F.xxhash64(F.col(h), F.monotonically_increasing_id()).bitwiseAND(F.lit(mask))
-        spread = staged(rows.join(heavy, F.col(h) == F.col("heavy_hash"), "left_semi").withColumn(h, own), "shard-heavy")
-        rows = rows.join(heavy, F.col(h) == F.col("heavy_hash"), "left_anti").unionByName(spread)
-        narrow = narrow.join(heavy, F.col("key_hash") == F.col("heavy_hash"), "left_anti").unionByName(
+        spread = staged(rows.join(heavy, F.col(h) == F.col(heavy_hash), "left_semi").withColumn(h, own), "shard-heavy")
+        rows = rows.join(heavy, F.col(h) == F.col(heavy_hash), "left_anti").unionByName(spread)
+        narrow = narrow.join(heavy, F.col("key_hash") == F.col(heavy_hash), "left_anti").unionByName(
             spread.select(F.col(h).alias("key_hash"), F.lit(1).cast("long").alias("n_rows"), F.col(size).alias("n_bytes"))
         )
     leaves = staged(directory(narrow, max_bytes), "shard-directory")
@@ -94,14 +95,14 @@ def shard(df: DataFrame, max_bytes: int, keys: Sequence[str] = ("doc_id",), n_by
     least = found["least"] or 0
     # Directory cells are indexed by the bits that all shards have; a cell lists the shards below it.
     bucket = F.struct("depth", "prefix", "shard_rows", "shard_bytes")
-    cells = leaves.groupBy(_shift(F.col("prefix"), F.col("depth") - least).alias("cell")).agg(
-        F.collect_list(bucket).alias("buckets")
+    cells = leaves.groupBy(_shift(F.col("prefix"), F.col("depth") - least).alias(cell)).agg(
+        F.collect_list(bucket).alias(buckets)
     )
     if found["n"] <= BROADCAST_SHARDS:
         cells = F.broadcast(cells)
-    at = F.filter("buckets", lambda b: _prefix(F.col(h), b["depth"]) == b["prefix"])[0]
+    at = F.filter(buckets, lambda b: _prefix(F.col(h), b["depth"]) == b["prefix"])[0]
     hit = free_name(df, "bucket")
-    out = rows.join(cells, _prefix(F.col(h), least) == F.col("cell")).withColumn(hit, at)
+    out = rows.join(cells, _prefix(F.col(h), least) == F.col(cell)).withColumn(hit, at)
     digits = F.when(F.col(hit)["depth"] == 0, F.lit("")).otherwise(
         F.lpad(F.bin(F.col(hit)["prefix"]), F.col(hit)["depth"].cast("int"), F.lit("0"))
     )

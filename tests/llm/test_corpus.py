@@ -80,6 +80,33 @@ def test_page_text_decodes_and_joins(spark):
     assert got == {1: ("A & B One twothree Four", 23), 2: ("", 0), 3: ("", 0)}
 
 
+def test_untidy_pages():
+    html = "<p title=it's>One</p><p>Two's</p><p>a < b</p><textarea>x<p></textarea><P class=\"a>b\">Three</p><script>'<p>no</p>"
+    assert [b.text for b in page_text.page_blocks(html)] == ["One", "Two's", "a < b", "Three"]
+    for part in ("<a ", "<a x=", "<script ", "<p title='", "<!--", "</"):  # seconds, not hours
+        assert len(page_text.page_blocks(part * 100_000)) <= 1
+    assert [b.text for b in page_text.page_blocks("<div>" * 5_000 + "deep")] == ["deep"]
+
+
+def test_long_pages_are_read_in_parts(monkeypatch):
+    model = page_text.train(200, 3)
+    blocks = page_text.page_blocks("".join(html for html, _ in page_layouts.training_pages(30, seed=5)))
+    whole = model.predict([page_text._features(blocks, {})])[0]
+    monkeypatch.setattr(page_text, "PART", 37)
+    assert (model.label_long(blocks, {}) == whole).all() and 0 < whole.sum() < len(whole)
+
+
+def test_empty_pages_table(spark):
+    assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string"), page_text.BlockLabeller()).count() == 0
+
+
+def test_columns_named_like_helpers(spark):
+    names = ["cell", "buckets", "heavy_hash", "drop_lines", "drop_doc_id", "own", "v", "gap", "fit", "statistics", "row", "n"]
+    rows = docs(spark, ["one two three four five six"] * 2 + ["x " * 60]).drop("row").withColumns({c: F.lit(c) for c in names})
+    for out in (sharding.shard(rows, 100), line_dedup.drop_repeated_lines(rows), quality.judge(rows)):
+        assert out.count() == 3 and tuple(out.select(*names).distinct().first()) == tuple(names)
+
+
 def test_text_statistics():
     assert quality.text_statistics(None) == (0, 0, 0, 0, 0)
     assert quality.text_statistics("a b c\na b c\n\n#x y\u00a0é") == (8, 11, 1, 1, 6)
