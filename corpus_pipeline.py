@@ -34,7 +34,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that each domain's tokens match its target weight; good documents always stay."""
+    """Draw documents so that each domain's tokens match its target weight; good documents always stay.
+
+    Keeping them all makes their share a little larger than its target, and the others smaller or larger by as much.
+    """
     rates = mixing.mixture_rates(docs, table(spark, sf_dir, "labels"))
     good = F.get("posterior", F.lit(mixing.DOMAINS.index("good"))) >= SURELY_GOOD
     rates = rates.withColumn("rate", F.when(good, F.greatest("rate", F.lit(1.0))).otherwise(F.col("rate")))
