@@ -17,8 +17,11 @@ from skylane.operators import (
     cleaning,
     comparisons,
     distributions,
+    drift,
     feed_reports,
     features,
+    history,
+    hotspots,
     joins,
     metrics,
     models,
@@ -27,7 +30,7 @@ from skylane.operators import (
     scaling,
     summaries,
 )
-from skylane.plans import backtest, feed_load, forecast, jobs, merged_flights, preparation, training
+from skylane.plans import backtest, feed_load, figure_history, forecast, jobs, merged_flights, preparation, training
 from skylane.sources import feed as feedlib
 from skylane.sources.readers import csv_scan as csv_scan_reader
 from skylane.sources.readers import read_airports, read_feed, read_flights, write_csv
@@ -555,3 +558,24 @@ def score_delivered_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "score_delivered_flights", tables_dir)
     training.save_linear_model(read_flights(spark, tables_dir), store)
     return training.score_delivered_rows(_feed_rows(spark, tables_dir), store)
+
+
+def flight_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.flight_history_features(read_flights(spark, tables_dir))
+
+
+def late_arrival_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.late_arrival_hotspots(_prepared(spark, tables_dir))
+
+
+def delivered_flight_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drift.delivered_flight_drift(read_flights(spark, tables_dir), _feed_rows(spark, tables_dir))
+
+
+def delay_figure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History of the daily figures, recorded in several goes as deliveries arrive."""
+    store = _store(spark, "delay_figure_history", tables_dir)
+    feed = read_feed(spark, tables_dir)
+    for cutoff in feed_load.run_cutoffs(feed, every_days=182):
+        figure_history.record_delay_figures(feed, store, until=cutoff.date())
+    return figure_history.record_delay_figures(feed, store)

@@ -119,6 +119,14 @@ class TableStore:
             raise KeyError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(self.version_path(name, version))
 
+    def read_all(self, name: str) -> DataFrame:
+        """All committed versions of ``name`` together, for tables that each run adds to."""
+        commits = self._commits()
+        versions = [] if commits is None else [r["version"] for r in commits.filter(F.col("table_name") == name).select("version").distinct().collect()]
+        if not versions:
+            raise KeyError(f"table {name!r} has no committed version under {self.root}")
+        return self.spark.read.parquet(*[self.version_path(name, v) for v in sorted(versions)])
+
     def table_counts(self, names: list[str]) -> DataFrame:
         """``table_name, n_rows`` of the current version of each named table."""
         commits = self._commits()
