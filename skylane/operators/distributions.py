@@ -7,7 +7,7 @@ aggregates; only bin edges (two scalars) ever reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -176,21 +176,16 @@ def approx_distinct_pairs(
     )
 
 
-
-def route_delay_quantiles(prepared: DataFrame, min_flights: int = 50, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of arrival delay per route.
+def route_delay_quantiles(prepared: DataFrame, min_flights: int = 50) -> DataFrame:
+    """Median and 90th percentile of arrival delay per route, each the delay of a flight.
 
     Only routes (origin, destination) with at least ``min_flights`` flights are
-    kept. One mergeable quantile sketch per route, so a busy hub route costs no
-    more memory than a quiet one; rank error at most ``1 / accuracy``.
+    kept. Flights are counted per route and delay first, so a busy hub route costs
+    no more than its distinct delays.
     """
-    q = F.percentile_approx("arr_delay", [0.5, 0.9], accuracy)
-    out = (
-        prepared.where(F.col("arr_delay").isNotNull())
-        .groupBy("origin_airport_id", "dest_airport_id")
-        .agg(F.count("*").alias("n_flights"), q.alias("_q"))
-        .where(F.col("n_flights") >= min_flights)
-    )
-    return out.select(
-        "origin_airport_id", "dest_airport_id", "n_flights", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
-    )
+    route = ["origin_airport_id", "dest_airport_id"]
+    counts = prepared.where(F.col("arr_delay").isNotNull()).groupBy(*route, "arr_delay").agg(F.count("*").alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy(*route).orderBy("arr_delay"))
+    ranked = counts.select(*route, "arr_delay", up_to.alias("up_to"), F.sum("n").over(Window.partitionBy(*route)).alias("n_flights"))
+    reached = lambda share: F.min(F.when(F.col("up_to") >= share * F.col("n_flights"), F.col("arr_delay")))
+    return ranked.where(F.col("n_flights") >= min_flights).groupBy(*route, "n_flights").agg(reached(0.5).alias("p50"), reached(0.9).alias("p90"))

@@ -68,16 +68,12 @@ def redelivery_changes(feed: DataFrame) -> DataFrame:
     lines = feed.join(broadcast_if_small(pairs.select(*feedlib.DELIVERY, "_rank")), feedlib.DELIVERY)
     decoded = feedlib.decode_lines(lines).where(F.col("kind") == "valid")
     vals = F.struct(*FLIGHT_COLUMNS)
-    last = decoded.where(F.col("_rank") == 1).select("file_name", "line_no", vals.alias("l"))
-    prev = decoded.where(F.col("_rank") == 2).select("file_name", "line_no", vals.alias("p"))
-    diff = (
-        last.join(prev, ["file_name", "line_no"], "full")
-        .groupBy("file_name")
-        .agg(
-            count_where(F.col("l").isNotNull() & F.col("p").isNotNull() & ~F.col("l").eqNullSafe(F.col("p"))).alias("n_changed"),
-            count_where(F.col("l").isNull() & F.col("p").isNotNull()).alias("n_removed"),
-            count_where(F.col("l").isNotNull() & F.col("p").isNull()).alias("n_added"),
-        )
+    side = lambda rank: F.max(F.when(F.col("_rank") == rank, vals))
+    both = decoded.groupBy("file_name", "line_no").agg(side(1).alias("l"), side(2).alias("p"))
+    diff = both.groupBy("file_name").agg(
+        count_where(F.col("l").isNotNull() & F.col("p").isNotNull() & ~F.col("l").eqNullSafe(F.col("p"))).alias("n_changed"),
+        count_where(F.col("l").isNull() & F.col("p").isNotNull()).alias("n_removed"),
+        count_where(F.col("l").isNotNull() & F.col("p").isNull()).alias("n_added"),
     )
     times = pairs.groupBy("file_name").agg(
         F.first("n_deliveries").cast("long").alias("n_deliveries"),

@@ -9,16 +9,17 @@ loaded delivery. New work is whatever the feed has beyond the lines recorded as
 it appears. A run stopped at any point leaves no committed trace, and no file is ever deleted or overwritten.
 
 Left alone, the log grows with every delivery ever loaded, superseded ones
-included, and so does every read of the views. ``compact`` rewrites the current
-view as one run that names the batches it replaces; once it is committed,
-readers skip the replaced runs' folders by partition pruning.
+included, and so does every read of the views. ``compact`` merges runs of similar size
+into one that names the batches it replaces; once it is committed,
+readers skip the replaced runs' folders by partition pruning. Large runs stay as they are
+until the smaller ones add up to a good part of their size, so a line is rewritten only a few times.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +78,12 @@ def run_cutoffs(feed: DataFrame, every_days: int = 91) -> list[dt.datetime]:
     return cutoffs
 
 
+LINE_KEY = [*feedlib.DELIVERY, "line_no"]
+# A run is merged with all smaller ones if it is at most this many times as large as they are together.
+MERGE_RATIO = 2
+# Runs of so few lines fill no file; they are always merged.
+SMALL_RUN = 1_000_000
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType(), False),
@@ -126,17 +133,29 @@ class IncrementalFeedLoad:
             raise
 
     def unloaded(self, feed: DataFrame) -> DataFrame:
-        """Feed lines of deliveries that have more lines than are recorded as loaded."""
-        there = feed.groupBy(*feedlib.DELIVERY).agg(F.count_distinct("line_no").alias("n_there"))
-        loaded = self._loaded(self.included_runs())
-        if loaded is not None:
-            there = there.join(loaded, feedlib.DELIVERY, "left").where(F.col("n_there") > F.coalesce("n_lines", F.lit(0)))
-        return feed.join(broadcast_if_small(there.select(*feedlib.DELIVERY)), feedlib.DELIVERY, "left_semi")
+        """Feed lines that no included run has loaded.
+
+        Line counts and marks of the deliveries tell most apart; lines are compared only for
+        deliveries of which a run holds other lines than the feed.
+        """
+        runs = self.included_runs()
+        loaded = self._loaded(runs)
+        if loaded is None:
+            return feed
+        known = loaded.select(*feedlib.DELIVERY, F.struct("n_lines", "line_mark").alias("known"))
+        there = feedlib.deliveries(feed).join(known, feedlib.DELIVERY, "left")
+        changed = there.where(~F.col("known").eqNullSafe(F.struct("n_lines", "line_mark"))).select(*feedlib.DELIVERY, F.col("known").isNotNull().alias("partly")).checkpoint(eager=True)
+        new = feed.join(broadcast_if_small(changed.select(*feedlib.DELIVERY)), feedlib.DELIVERY, "left_semi")
+        partly = changed.where("partly").select(*feedlib.DELIVERY)
+        if partly.isEmpty():
+            return new
+        seen = self._committed("lines", runs).select(*LINE_KEY).join(broadcast_if_small(partly), feedlib.DELIVERY, "left_semi")
+        return new.join(seen, LINE_KEY, "left_anti")
 
     def stage(self, feed: DataFrame, until: dt.datetime | None = None) -> tuple[str, dict] | None:
         """Decode and write one run's deliveries without committing the run.
 
-        Takes deliveries not fully loaded yet, received at or before ``until`` if given.
+        Takes lines not loaded yet, received at or before ``until`` if given.
         Returns the run id and its summary, or None when there is nothing new.
         """
         new = self.unloaded(feed if until is None else feed.where(F.col("received_at") <= F.lit(until)))
@@ -151,7 +170,7 @@ class IncrementalFeedLoad:
         ``commit``. Lines are decoded once; rows and rejected lines are filters
         over the decoded files."""
         feedlib.deliveries(new).write.mode("errorifexists").parquet(self._path("deliveries", run_id))
-        feedlib.decode_lines(new).write.mode("errorifexists").parquet(self._path("lines", run_id))
+        feedlib.decode_lines(new).withColumn("loaded_by", F.lit(run_id)).write.mode("errorifexists").parquet(self._path("lines", run_id))
         decoded = self.spark.read.parquet(self._path("lines", run_id))
         daily_partials(feedlib.typed_rows(decoded)).write.mode("errorifexists").parquet(self._path("partials", run_id))
         written = self.spark.read.parquet(self._path("deliveries", run_id))
@@ -206,15 +225,14 @@ class IncrementalFeedLoad:
         return data.where(F.col("run_id").isin(runs))
 
     def _loaded(self, runs: list[str]) -> DataFrame | None:
-        """Per loaded delivery ``n_lines``, its number of distinct lines, and ``n_runs``, the runs that hold some."""
+        """Per loaded delivery its distinct lines' number and mark, and ``n_runs``, the runs that hold some."""
         deliveries = self._committed("deliveries", runs)
         if deliveries is None:
             return None
-        known = deliveries.groupBy(*feedlib.DELIVERY).agg(F.max("n_lines").alias("n_lines"), F.count("*").alias("n_runs"))
+        known = deliveries.groupBy(*feedlib.DELIVERY).agg(F.max("n_lines").alias("n_lines"), F.max("line_mark").alias("line_mark"), F.count("*").alias("n_runs"))
         shared = known.where("n_runs > 1").select(*feedlib.DELIVERY, "n_runs")
-        lines = self._committed("lines", runs).join(broadcast_if_small(shared), feedlib.DELIVERY)
-        counted = lines.groupBy(*feedlib.DELIVERY, "n_runs").agg(F.count_distinct("line_no").alias("n_lines"))
-        return known.where("n_runs = 1").unionByName(counted)
+        counted = feedlib.deliveries(self._committed("lines", runs).join(broadcast_if_small(shared), feedlib.DELIVERY, "left_semi"))
+        return known.where("n_runs = 1").unionByName(counted.join(shared, feedlib.DELIVERY))
 
     def _latest(self, runs: list[str]) -> DataFrame:
         """``file_name, received_at, n_runs`` of the latest loaded delivery of each file."""
@@ -225,7 +243,7 @@ class IncrementalFeedLoad:
     def _latest_lines(self, runs: list[str], shared_only: bool = False) -> DataFrame:
         """Each line of the latest deliveries once; only deliveries that several runs hold are shuffled for it."""
         lines = self._committed("lines", runs).drop("run_id").join(self._latest(runs), feedlib.DELIVERY)
-        shared = lines.where("n_runs > 1").dropDuplicates([*feedlib.DELIVERY, "line_no"])
+        shared = _each_once(lines.where("n_runs > 1"))
         return (shared if shared_only else lines.where("n_runs = 1").unionByName(shared)).drop("n_runs")
 
     def current(self) -> DataFrame:
@@ -235,42 +253,55 @@ class IncrementalFeedLoad:
             return self.spark.createDataFrame([], _typed_schema())
         return feedlib.typed_rows(self._latest_lines(runs))
 
-    def compact(self) -> str | None:
-        """Rewrite what the views read as one run, and commit it in place of
-        the runs it read; returns its id, or None when there is at most one run
+    def _similar_runs(self, runs: list[str], small_run: int) -> list[str]:
+        """The most runs that are worth merging: all up to ``small_run`` lines or a size that the smaller ones together nearly reach."""
+        counts = self._committed("lines", runs).groupBy("run_id").count().collect()  # one row per run
+        sizes = {run: 0 for run in runs} | {r["run_id"]: r["count"] for r in counts}
+        ordered, total, worth = sorted(runs, key=lambda run: (sizes[run], run)), 0, 0
+        for i, run in enumerate(ordered):
+            if i and sizes[run] <= max(MERGE_RATIO * total, small_run):
+                worth = i + 1
+            total += sizes[run]
+        return ordered[:worth]
+
+    def compact(self, small_run: int = SMALL_RUN) -> str | None:
+        """Merge small runs and those of similar size into one, and commit it in place of
+        them; returns its id, or None when no runs are worth merging
         (or another compaction committed meanwhile).
 
-        The new run holds every line of the latest loaded delivery of each file,
-        the rejected lines of superseded deliveries (the quarantine keeps them,
-        under the compaction's run id), all deliveries' line counts, and the latest ones' partial sums.
-        It names the batches it replaces, so a stream batch replayed later still
+        A superseded delivery that lies wholly in the merged runs keeps only its rejected
+        lines, for the quarantine, and its record, so that it isn't loaded again.
+        The new run names the batches it replaces, so a stream batch replayed later still
         counts once; runs committed while it works are not replaced and stay
         visible. Nothing is deleted: replaced folders are only no longer read.
         """
         runs = self.included_runs()
-        if len(runs) <= 1:
+        compactions = self.committed_runs().where(F.col("batch_id").startswith("compaction-"))
+        n_before = compactions.count()
+        merged = self._similar_runs(runs, small_run) if len(runs) > 1 else []
+        if not merged:
             return None
         run_id = new_version()
-        lines = self._committed("lines", runs).drop("run_id")
-        superseded = lines.where(F.col("kind") == "rejected").join(self._latest(runs), feedlib.DELIVERY, "left_anti")
-        superseded = superseded.dropDuplicates([*feedlib.DELIVERY, "line_no"])
-        kept = self._latest_lines(runs)
-        kept.unionByName(superseded.select(*kept.columns)).write.mode("errorifexists").parquet(self._path("lines", run_id))
-        # Superseded deliveries stay recorded, or the next run would load them again.
-        self._loaded(runs).drop("n_runs").write.mode("errorifexists").parquet(self._path("deliveries", run_id))
-        self._latest_partials(runs).write.mode("errorifexists").parquet(self._path("partials", run_id))
-        read = self.committed_runs().where(F.col("run_id").isin(runs))
+        held = self._committed("deliveries", runs).groupBy(*feedlib.DELIVERY)
+        held = held.agg(F.count("*").alias("n_runs"), F.count_if(F.col("run_id").isin(merged)).alias("n_merged"))
+        newest = F.max("received_at").over(Window.partitionBy("file_name"))
+        held = held.withColumn("whole", (F.col("received_at") == newest) | (F.col("n_runs") > F.col("n_merged"))).where("n_merged > 0")
+        held = broadcast_if_small(held.select(*feedlib.DELIVERY, "n_merged", "whole").checkpoint(eager=True))
+        lines = self._committed("lines", merged).drop("run_id").join(held, feedlib.DELIVERY).where("whole OR kind = 'rejected'")
+        lines = lines.where("n_merged = 1").unionByName(_each_once(lines.where("n_merged > 1")))
+        lines.drop("n_merged", "whole").write.mode("errorifexists").parquet(self._path("lines", run_id))
+        self._loaded(merged).drop("n_runs").write.mode("errorifexists").parquet(self._path("deliveries", run_id))
+        once = self._committed("partials", merged).drop("run_id").join(held.where("whole AND n_merged = 1"), feedlib.DELIVERY, "left_semi")
+        written = self.spark.read.parquet(self._path("lines", run_id)).join(held.where("whole AND n_merged > 1"), feedlib.DELIVERY, "left_semi")
+        once.unionByName(daily_partials(feedlib.typed_rows(written))).write.mode("errorifexists").parquet(self._path("partials", run_id))
+        read = self.committed_runs().where(F.col("run_id").isin(merged))
         read.select("batch_id").distinct().write.mode("errorifexists").parquet(self._path("replaced", run_id))
-        rival = self.committed_runs().where(
-            F.col("batch_id").startswith("compaction-") & ~F.col("run_id").isin(runs)
-        )
-        if not rival.isEmpty():
+        if self.committed_runs().where(F.col("batch_id").startswith("compaction-")).count() > n_before:
             return None
-        written = self.spark.read.parquet(self._path("deliveries", run_id))
         summary = {
             "batch_id": f"compaction-{run_id}",
             "high_water": read.agg(F.max("high_water")).first()[0],
-            "n_deliveries": int(written.count()),
+            "n_deliveries": int(self.spark.read.parquet(self._path("deliveries", run_id)).count()),
         }
         self.commit(run_id, summary)
         return run_id
@@ -294,13 +325,18 @@ class IncrementalFeedLoad:
         )
 
     def quarantine(self) -> DataFrame:
-        """Rejected lines of committed runs, with the run that loaded them (or
-        the compaction that carried them over)."""
+        """Rejected lines of committed runs, with the run that first loaded them."""
         lines = self._committed("lines")
         if lines is None:
             return self.spark.createDataFrame([], "file_name string, line_no int, received_at timestamp, line string, reason string, run_id string")
         rejected = lines.where(F.col("kind") == "rejected")
-        return rejected.groupBy(*feedlib.REJECT_COLUMNS).agg(F.min("run_id").alias("run_id"))
+        return rejected.groupBy(*feedlib.REJECT_COLUMNS).agg(F.min("loaded_by").alias("run_id"))
+
+
+def _each_once(lines: DataFrame) -> DataFrame:
+    """Each line once, as the first run that loaded it left it."""
+    rest = F.struct(*[c for c in lines.columns if c not in LINE_KEY])
+    return lines.groupBy(*LINE_KEY).agg(F.min_by(rest, "loaded_by").alias("line_")).select(*LINE_KEY, "line_.*").select(*lines.columns)
 
 
 def _typed_schema() -> T.StructType:

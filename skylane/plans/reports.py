@@ -365,7 +365,7 @@ def incremental_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the feed run by run into a persistent table; return the current rows.
 
     Runs are cut every 91 days of arrival time and a last run takes the rest;
-    once caught up, the log is compacted, so the returned view reads one run.
+    once caught up, runs of similar size are merged, so the returned view reads few.
     Rerunning finds nothing new and returns the same rows.
     """
     store = _store(spark, "incremental_feed_load", tables_dir)

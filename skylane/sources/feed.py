@@ -126,8 +126,9 @@ def rejected_lines(decoded: DataFrame) -> DataFrame:
 
 
 def deliveries(feed: DataFrame) -> DataFrame:
-    """One row per delivery ``(file_name, received_at)`` with its line count."""
-    return feed.groupBy(*DELIVERY).agg(F.count_distinct("line_no").alias("n_lines"))
+    """One row per delivery ``(file_name, received_at)``: its number of distinct lines, and a mark that tells sets of line numbers apart."""
+    lines = feed.select(*DELIVERY, "line_no").distinct()
+    return lines.groupBy(*DELIVERY).agg(F.count("line_no").alias("n_lines"), F.sum(F.crc32(F.col("line_no").cast("string"))).alias("line_mark"))
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:

@@ -38,9 +38,9 @@ def feed_lines_stream(spark: SparkSession, landing: str, files_per_batch: int =
 class FeedStream:
     """The stream's sink: a ``foreachBatch`` writer into an append-and-commit log.
 
-    After a batch commits, the log is compacted once the views would read more
+    After a batch commits, runs of similar size are merged once the views would read more
     than ``max_runs`` runs, so reads stay proportional to the current deliveries
-    however long the stream runs (``None`` leaves compaction to the caller).
+    however long the stream runs (``None`` leaves compaction to the caller). Merging changes no result.
     """
 
     def __init__(self, store: TableStore, max_runs: int | None = 64):
@@ -75,7 +75,7 @@ class FeedStream:
         return self.load.daily_carrier_delay()
 
     def compact(self) -> str | None:
-        """Rewrite the stream's log as one run (see ``IncrementalFeedLoad.compact``);
+        """Merge runs of similar size (see ``IncrementalFeedLoad.compact``);
         safe while the stream runs."""
         return self.load.compact()
 

@@ -225,3 +225,39 @@ def test_stream_compacts_once_it_reads_too_many_runs(spark, sf001, scratch_dir):
     _ingest_sql_matches(spark, sink.rows(), sf001)
     ok, msg = compare(sink.daily_carrier_delay(), oracles.reference_sql("stream_daily_carrier_delay"), sf001)
     assert ok, msg
+
+
+def test_a_delivery_that_reaches_runs_in_halves_is_whole(spark, scratch_dir):
+    lines = _feed(spark, LINES)
+    loader = feed_load.IncrementalFeedLoad(TableStore(spark, f"{scratch_dir}/halves"))
+    first = loader.run(lines.where("line_no <= 8"))
+    assert loader.run(lines.where("line_no <= 4")) is None
+    second = loader.run(lines.where("line_no > 8"))
+    assert second is not None and loader.run(lines) is None
+    loaded_by = lambda: {r["line_no"]: r["run_id"] for r in loader.quarantine().collect()}
+    before = loaded_by()
+    assert before == {n: first if n <= 8 else second for n, _, kind in LINES if kind not in ("valid", "header")}
+    assert loader.compact() is not None
+    assert loaded_by() == before and loader.run(lines) is None
+
+
+def test_compaction_leaves_large_runs_alone(spark, scratch_dir):
+    loader = feed_load.IncrementalFeedLoad(TableStore(spark, f"{scratch_dir}/sizes"))
+    name = lambda i: f"ab_20260501_{i:08d}.csv"
+    row = "1,6,AB,10100,10200,{},{},2026-05-01"
+    large = loader.run(_feed(spark, [(n, row.format(n, n), "valid") for n in range(1, 101)], name(0)))
+    small = [loader.run(_feed(spark, [(1, row.format(i, i), "valid"), (2, "", "blank")], name(i))) for i in (1, 2, 3)]
+    # A later delivery takes the place of a line in a small run, and of the whole large run.
+    later = T0 + dt.timedelta(days=1)
+    small.append(loader.run(_feed(spark, [(1, row.format(7, 7), "valid")], name(1), later)))
+    views = lambda: (sorted((r["file_name"], r["dep_delay"]) for r in loader.current().collect()), sorted(map(tuple, loader.quarantine().collect())), sorted(map(tuple, loader.daily_carrier_delay().collect())))
+    before = views()
+    merged = loader.compact(small_run=0)
+    assert loader.included_runs() == sorted([large, merged]) and views() == before
+    assert loader.compact(small_run=0) is None
+    for i in (4, 5):
+        loader.run(_feed(spark, [(n, row.format(i, i), "valid") for n in range(1, 31)], name(i)))
+    before = views()
+    # Compacting works a second time, and now the small runs have grown to the large one's size.
+    assert loader.compact(small_run=0) is not None
+    assert len(loader.included_runs()) == 1 and views() == before
