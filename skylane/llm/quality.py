@@ -26,6 +26,8 @@ MAX_REPEAT_PERCENT = 50
 CORE = 0.75
 # Scale below which differences in a vector's component don't matter; also the side of the cells it is counted in.
 TOLERANCE = (0.05, 0.05, 0.35, 0.1)
+# Documents that a wider group's estimate counts for beside that of a narrower one.
+WIDER = 100
 # Chance that an ordinary document lies beyond the distance limit, were vectors normal.
 TAIL = 1e-6
 
@@ -87,7 +89,7 @@ def _chi2_limit(share: float, even_dims: int) -> float:
 
 
 def minimum_covariance(weights: np.ndarray, sums: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and inverse covariance of the tightest CORE of weighted cells.
+    """Centre and covariance of the tightest CORE of weighted cells.
 
     Starts at the medians, then repeats: take the cells nearest to the centre until they
     hold the core, and estimate anew from them. Each step lowers the determinant or ends.
@@ -118,22 +120,33 @@ def minimum_covariance(weights: np.ndarray, sums: np.ndarray, products: np.ndarr
         if det >= before * (1 - 1e-9):
             break
         centre, cov, before = new_centre, new, det
-    return centre, np.linalg.inv(cov)
+    return centre, cov
 
 
 def _estimate(cells: pd.DataFrame) -> pd.DataFrame:
     products = np.array(cells["products"].tolist(), float).reshape(len(cells), len(TOLERANCE), -1)
-    centre, inverse = minimum_covariance(cells["n"].to_numpy(float), np.array(cells["sums"].tolist(), float), products)
-    return pd.DataFrame({"group": cells["group"].iloc[:1], "n": [int(cells["n"].sum())], "centre": [centre], "inverse": [inverse.ravel()]})
+    centre, cov = minimum_covariance(cells["n"].to_numpy(float), np.array(cells["sums"].tolist(), float), products)
+    return pd.DataFrame({"group": cells["group"].iloc[:1], "n": [int(cells["n"].sum())], "centre": [centre], "cov": [cov.ravel()]})
 
 
-def judge(docs: DataFrame, min_group: int = 200, keep: Sequence[str] | None = None) -> DataFrame:
+def _blended(levels: pd.DataFrame) -> pd.DataFrame:
+    """One group's estimate: from all documents to its language to itself, each mixed with the wider one by its own size."""
+    rows = [(row.n, np.array(row.centre), np.array(row.cov).reshape(len(TOLERANCE), -1)) for row in levels.sort_values("level", ascending=False).itertuples()]
+    _, centre, cov = rows[0]
+    for n, own, own_cov in rows[1:]:
+        share, gap = n / (n + WIDER), own - centre
+        centre = centre + share * gap
+        cov = share * own_cov + (1 - share) * cov + share * (1 - share) * np.outer(gap, gap)
+    return pd.DataFrame({"own": levels["own"].iloc[:1], "centre": [centre], "inverse": [np.linalg.inv(cov).ravel()]})
+
+
+def judge(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """The columns ``keep`` (all by default) of ``docs`` (with ``text``, ``lang``, ``source``) plus the STATISTICS, ``base_failed``, ``distance`` and ``kept``.
 
     Base limits: at least MIN_WORDS words, and at most MAX_REPEAT_PERCENT percent of them in
     repeated 3-word windows. Null and empty texts have no words and fail. Estimates cover all documents within the
-    base limits; those of a language and source with fewer than ``min_group`` of them come from
-    the language, or from all documents. A null language or source is a group like any other. Columns named
+    base limits. That of a language and source is mixed with those of the language and of all documents, which
+    weigh less the more documents it has itself. A null language or source is a group like any other. Columns named
     like an added one are replaced. Repeated rows are judged alike.
     """
     added = [*STATISTICS, "base_failed", "distance", "kept"]
@@ -170,14 +183,12 @@ def judge(docs: DataFrame, min_group: int = 200, keep: Sequence[str] | None = No
             F.array(*[F.sum(F.col("products")[i]) for i in range(len(dims) ** 2)]).alias("products"),
         )
     )
-    estimates = staged(cells.groupBy("group").applyInPandas(_estimate, "group string, n long, centre array<double>, inverse array<double>"), "quality-estimates")
-    # Each language and source takes the narrowest estimate with enough documents.
+    estimates = staged(cells.groupBy("group").applyInPandas(_estimate, "group string, n long, centre array<double>, cov array<double>"), "quality-estimates")
     at = rows.select("lang", "source").distinct().select(group.alias("own"), F.posexplode(levels).alias("level", "group"))
-    fit = F.struct(F.when(F.col("n") >= min_group, F.col("level")).otherwise(9 - F.col("level")).alias("rank"), "centre", "inverse")
-    chosen = at.join(estimates, "group").groupBy("own").agg(F.min(fit).alias("fit"))
-    gap = F.transform(F.arrays_zip(F.col("v").alias("x"), F.col("fit.centre").alias("c")), lambda z: z["x"] - z["c"])
+    chosen = at.join(estimates, "group").groupBy("own").applyInPandas(_blended, "own string, centre array<double>, inverse array<double>")
+    gap = F.transform(F.arrays_zip(F.col("v").alias("x"), F.col("centre").alias("c")), lambda z: z["x"] - z["c"])
     distance = sum(
-        (F.col("gap")[i] * F.col("gap")[j] * F.col("fit.inverse")[i * len(dims) + j] for i in dims for j in dims), F.lit(0.0)
+        (F.col("gap")[i] * F.col("gap")[j] * F.col("inverse")[i * len(dims) + j] for i in dims for j in dims), F.lit(0.0)
     )
     # One row per language and source; broadcast, a large group needn't meet in one task.
     judged = rows.withColumns({"v": vector, "own": group}).join(broadcast_if_few(staged(chosen, "quality-chosen"), 100_000), "own", "left").withColumn("gap", gap).withColumn("distance", F.sqrt(F.greatest(distance, F.lit(0.0))))

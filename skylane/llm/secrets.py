@@ -11,7 +11,9 @@ import random
 import re
 import string
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -213,24 +215,28 @@ def train(n_sentences: int = 2_000, length: int = 24, seed: int = 6) -> SecretFi
 
 
 def all_spans(text: str, field: SecretField, margin: float) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """The pattern spans of a text, and these with the learned ones that touch none of them."""
+    """The pattern spans of a text, and these with the learned ones, without words that they touch."""
     base = pattern_spans(text)
     words = _WORD.findall(text)
     tags = field.tag(words, margin)
     if not tags:
         return base, base
-    places, learned = [m.span() for m in _WORD.finditer(text)], []
+    places, learned, last = [m.span() for m in _WORD.finditer(text)], [], None
+    starts, reached = [start for start, _, _ in base], list(accumulate((end for _, end, _ in base), max))
     for i in sorted(tags):
         start, end = places[i]
         word = text[start:end]
         start, end = start + len(word) - len(word.lstrip(_EDGES)), end - (len(word) - len(word.rstrip(_EDGES)))
-        if tags[i] == INSIDE and i - 1 in tags and learned:
+        before = bisect_left(starts, end)
+        if start >= end or (before and reached[before - 1] > start):
+            continue
+        if tags[i] == INSIDE and last == i - 1:
             learned[-1] = (learned[-1][0], end, LEARNED)
-        elif start < end:
+        else:
             learned.append((start, end, LEARNED))
-    new = [s for s in learned if not any(s[0] < end and start < s[1] for start, end, _ in base)]
+        last = i
     rank = {kind: k for k, kind in enumerate([p[0] for p in PATTERNS] + [LEARNED])}
-    return base, sorted(base + new, key=lambda s: (s[0], rank[s[2]]))
+    return base, sorted(base + learned, key=lambda s: (s[0], rank[s[2]]))
 
 
 def find_secrets(docs: DataFrame, field: SecretField | None = None, margin: float = 3.0) -> DataFrame:

@@ -115,7 +115,7 @@ def test_text_statistics():
 def test_outliers_go_and_ordinary_documents_stay(spark):
     rng = random.Random(4)
     texts = [prose(rng, rng.randint(60, 200)) for _ in range(300)] + [" ".join(w + "###" for w in prose(rng, 80).split()) for _ in range(20)] + [None, "short"]
-    out = {r["doc_id"]: r["kept"] for r in quality.judge(docs(spark, texts).withColumn("lang", F.lit(None).cast("string")), min_group=50).collect()}
+    out = {r["doc_id"]: r["kept"] for r in quality.judge(docs(spark, texts).withColumn("lang", F.lit(None).cast("string"))).collect()}
     assert all(out[i] for i in range(300)) and not any(out[i] for i in range(300, 322))
 
 
@@ -126,11 +126,21 @@ def test_repeats_alone_make_an_outlier(spark):
     short = [f"line{i}" for i in range(8)]
     lines = "\n".join(f"{prose(rng, 20)}\n{line}" for line in short * 2)
     assert quality.text_statistics(words)[3:] == (0, 45) and quality.text_statistics(lines)[3:] == (8, 0)
-    out = {r["doc_id"]: r for r in quality.judge(docs(spark, [*texts, words, lines]), min_group=50).collect()}
+    out = {r["doc_id"]: r for r in quality.judge(docs(spark, [*texts, words, lines])).collect()}
     assert all(out[i]["kept"] for i in range(300))
     assert not any(out[i]["kept"] or out[i]["base_failed"] for i in (300, 301))
 
 
+def test_small_groups_lean_on_wider_ones(spark):
+    rng = random.Random(9)
+    marked = lambda: " ".join(w + "###" for w in prose(rng, 80).split())
+    # Symbols are usual in one large source; a source of one such document is judged by all documents, mostly plain ones.
+    texts = [(prose(rng, 80), "plain") for _ in range(1000)] + [(marked(), "code") for _ in range(200)] + [(marked(), "new"), (prose(rng, 80), "other")]
+    rows = spark.createDataFrame([(i, t, "en", source) for i, (t, source) in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    gone = {r["doc_id"] for r in quality.judge(rows).where("NOT kept").collect()}
+    assert gone == {1200}
+
+
 def test_archive_round_trip(spark, scratch_dir):
     long = "<p>é WARC/1.1\r\n\r\n" + "x" * 100
     rows = [(5, "http://a/ b", long), (2, "u", long), (9, None, long), (3, "u", "tiny"), (4, "u", "tiny"), (6, "u", None)]
@@ -168,6 +178,30 @@ def test_secret_patterns_and_field():
     assert wrong <= 0.02 * found and missed <= 0.15 * found
 
 
+def test_learned_secrets_keep_what_no_pattern_covers():
+    class Tags:
+        def tag(self, words, margin):
+            return {1: secrets.BEGIN, 2: secrets.INSIDE, 3: secrets.INSIDE, 4: secrets.INSIDE}
+
+    text = 'key "Qx7 Lm2 ' + "0a" * 12 + " Zt9, end"  # made up for the test
+    base, spans = secrets.all_spans(text, Tags(), 3.0)
+    assert [text[s:e] for s, e, _ in base] == ["0a" * 12]
+    assert [(text[s:e], kind) for s, e, kind in spans] == [("Qx7 Lm2", "learned"), ("0a" * 12, "hex"), ("Zt9", "learned")]
+
+
+def test_secrets_of_documents(spark):
+    # Credentials made up for the test; the first has a character outside the basic plane before it.
+    texts = ["\U0001F511 password=hunter22 and token: 'ab'", "AKIA" + "Z9" * 8 + " " + "0a" * 12, None, "", "plain words only"]
+    field = secrets.train(300)
+    rows = {r["doc_id"]: r for r in secrets.find_secrets(docs(spark, texts), field).collect()}
+    digest = lambda spans: hashlib.sha256(spans.encode()).hexdigest()
+    assert [tuple(rows[i])[1:5] for i in range(5)] == [
+        (1, 0, 0, digest("assign:2:19")), (0, 1, 1, digest("access:0:20,hex:21:45")), (0, 0, 0, digest("")), (0, 0, 0, digest("")), (0, 0, 0, digest("")),
+    ]
+    assert rows[0]["spans"].startswith("assign:2:19") and rows[1]["spans"] == "access:0:20,hex:21:45" and rows[2]["spans"] == rows[3]["spans"] == ""
+    assert secrets.find_secrets(docs(spark, texts).limit(0), field).count() == 0
+
+
 def test_mixture_meets_its_targets(spark):
     rng = random.Random(6)
     kinds = ["good", "junk", "vile"]
