@@ -52,9 +52,12 @@ def assemble(df: DataFrame, model: StringIndexerModel, keep: tuple[str, ...] = (
     labelled = complete_feature_rows(df).select(
         *keep, *FEATURE_INPUTS, late_label("arr_delay").alias("label")
     )
-    indexed = model.transform(labelled)
-    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-    return assembler.transform(indexed).select(*keep, *FEATURE_COLUMNS, "label", "features")
+    return with_vector(model.transform(labelled).select(*keep, *FEATURE_COLUMNS, "label"))
+
+
+def with_vector(df: DataFrame) -> DataFrame:
+    """Add the feature vector to rows that hold the six features as columns."""
+    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(df)
 
 
 def feature_rows_table(assembled: DataFrame) -> DataFrame:

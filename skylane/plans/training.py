@@ -1,9 +1,9 @@
 """The training job and the model reports.
 
 Rows are split with the partition-independent keyed split, the carrier index is
-fitted on training rows only, and the assembled features are checkpointed to the
-shared folder once, so the linear fit, the tree's level-by-level passes and the
-scoring all read the same rows without recomputing the split.
+fitted on training rows only, and the features are written to the shared folder
+once as plain numbers, so the fits, which pass over their rows many times, and the
+scoring all read the same compact files without recomputing the split.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from skylane.functions.columns import late_label, null_safe_row_hash
 from skylane.operators import features, metrics, models, sampling
 from skylane.plans import forecast
-from skylane.sources.schemas import FEATURE_COLUMNS
-from skylane.sources.store import TableStore, new_version
+from skylane.sources.schemas import FEATURE_COLUMNS, FEATURE_INPUTS
+from skylane.sources.store import TableStore, new_version, staged
 
 METRIC_SCHEMA = "model string, split string, metric string, value double"
 SPLIT_METRIC_SCHEMA = "split string, metric string, value double"
@@ -45,10 +45,10 @@ def split_features(rows: DataFrame, indexer: StringIndexerModel | None = None, s
     carriers mapped to one extra index.
     """
     split = sampling.split_rows(rows, 0.8, seed)
-    split = features.complete_feature_rows(split).checkpoint(eager=True)
+    split = staged(features.complete_feature_rows(split).select("split", *FEATURE_INPUTS, "arr_delay"), "split_flights")
     if indexer is None:
         indexer = features.fit_carrier_indexer(split.where(F.col("split") == "train"), handle_invalid="keep")
-    assembled = features.assemble(split, indexer, keep=("split",)).checkpoint(eager=True)
+    assembled = features.with_vector(staged(features.assemble(split, indexer, keep=("split",)).drop("features"), "model_features"))
     return indexer, assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test")
 
 
@@ -247,7 +247,7 @@ def choose_late_model(flights: DataFrame, store: TableStore, n_folds: int = 3, s
     indexer = features.fit_carrier_indexer(flights, handle_invalid="keep")
     _, train, test = split_features(flights, indexer=indexer, seed=seed)
     fold = F.pmod(null_safe_row_hash([*FEATURE_COLUMNS, "label"], seed=seed + 1), F.lit(n_folds))
-    train = train.withColumn("fold", fold).checkpoint(eager=True)
+    train = features.with_vector(staged(train.drop("features").withColumn("fold", fold), "model_folds"))
     n_carriers = len(indexer.labels) + 1
 
     def judge(task: tuple[str, int]) -> float | None:

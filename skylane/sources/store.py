@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skylane.session import shared_dir
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -33,6 +35,16 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    Like a checkpoint it cuts the lineage, but later passes read only the columns they need, in a compact form.
+    """
+    path = f"{shared_dir(df.sparkSession)}/skylane/staged/{name}-{new_version()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Replaceable tables under one root folder."""
 
