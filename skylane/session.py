@@ -8,6 +8,7 @@ temporary folder.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,20 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Flight rows take about five bytes each in Parquet, so Spark's default of 128 MB gives one task some 25 million of them,
+# and a count per whole row keeps most of these in that task's memory.
+SCAN_SPLIT_BYTES = 16 * 2**20
+
+
+def scan_in_small_tasks(spark: SparkSession) -> None:
+    """Lower the session's ``spark.sql.files.maxPartitionBytes`` to ``SCAN_SPLIT_BYTES``; a smaller value stays.
+
+    Spark reads the setting when a query runs and knows none for a single table, so it stays lowered.
+    """
+    number, unit = re.match(r"(\d+)\s*([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()).groups()
+    if int(number) * 1024 ** " kmgtp".index(unit or " ") > SCAN_SPLIT_BYTES:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", SCAN_SPLIT_BYTES)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skylane import session
 from skylane.sources.schemas import (
     AIRPORTS_SCHEMA,
     CSV_HEADER,
@@ -20,7 +21,8 @@ TEXT_AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fals
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """Parquet scan of ``<tables_dir>/<name>.parquet`` under a declared schema."""
+    """Parquet scan of ``<tables_dir>/<name>.parquet`` under a declared schema, in tasks of bounded size."""
+    session.scan_in_small_tasks(spark)
     return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

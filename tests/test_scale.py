@@ -1,9 +1,39 @@
 """What keeps a task's memory and the number of passes bounded as tables grow."""
 
-from skylane.plans import training
+import pytest
+
+from skylane import session
+from skylane.plans import reports, training
 from skylane.sources.readers import read_flights
 
+SPLIT = "spark.sql.files.maxPartitionBytes"
+
+# Reports that count or compare whole flight rows, which fills a task's memory with the rows that it reads.
+WHOLE_ROW_REPORTS = [
+    "daily_delay_run",
+]
+
 
 def test_fits_read_compact_files(spark, sf001):
     _, train, test = training.split_features(read_flights(spark, sf001))
     assert train.inputFiles() and test.inputFiles()
+
+
+@pytest.fixture()
+def default_split(spark):
+    before = spark.conf.get(SPLIT)
+    spark.conf.unset(SPLIT)
+    yield
+    spark.conf.set(SPLIT, before)
+
+
+@pytest.mark.parametrize("report", WHOLE_ROW_REPORTS)
+def test_whole_row_reports_read_in_small_tasks(spark, sf001, default_split, report):
+    getattr(reports, report)(spark, sf001)
+    assert int(spark.conf.get(SPLIT)) == session.SCAN_SPLIT_BYTES
+
+
+def test_a_smaller_split_stays(spark, sf001, default_split):
+    spark.conf.set(SPLIT, "1m")
+    read_flights(spark, sf001)
+    assert spark.conf.get(SPLIT) == "1m"
