@@ -1,10 +1,13 @@
 """What keeps a task's memory and the number of passes bounded as tables grow."""
 
+import os
+
 import pytest
 
 from skylane import session
 from skylane.plans import reports, training
-from skylane.sources.readers import read_flights
+from skylane.sources.readers import csv_scan, read_flights
+from skylane.sources.schemas import FLIGHTS_SCHEMA
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -37,3 +40,10 @@ def test_a_smaller_split_stays(spark, sf001, default_split):
     spark.conf.set(SPLIT, "1m")
     read_flights(spark, sf001)
     assert spark.conf.get(SPLIT) == "1m"
+
+
+def test_csv_files_are_read_in_small_tasks(spark, scratch_dir, default_split):
+    path = os.path.join(scratch_dir, "flights")
+    spark.createDataFrame([(1, 2, "AA", 3, 4, 5, 6, None)], FLIGHTS_SCHEMA).write.csv(path, header=True)
+    assert csv_scan(spark, path, FLIGHTS_SCHEMA).count() == 1
+    assert int(spark.conf.get(SPLIT)) == session.SCAN_SPLIT_BYTES
