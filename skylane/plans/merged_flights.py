@@ -8,8 +8,6 @@ ones in place and a rerun gives the same table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +20,12 @@ MERGED_TABLE, SUPPORT_TABLE, FILES_TABLE = "merged_flights", "delivered_flight_s
 
 
 def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The ``rows`` that equal none of ``others``, NULL equal to NULL."""
-    x, y = rows.alias("x"), others.distinct().alias("y")
-    return x.join(y, reduce(lambda a, b: a & b, [F.col(f"x.{c}").eqNullSafe(F.col(f"y.{c}")) for c in FLIGHT_COLUMNS]), "left_anti")
+    """Each distinct row of ``rows`` that equals none of ``others``, NULL equal to NULL.
+
+    One count over both moves each distinct row once and sorts nothing, unlike an anti join on all columns.
+    """
+    both = rows.withColumn("other_", F.lit(False)).unionByName(others.withColumn("other_", F.lit(True)))
+    return both.groupBy(*FLIGHT_COLUMNS).agg(F.bool_or("other_").alias("other_")).where("NOT other_").drop("other_")
 
 
 def merge_delivered_flights(flights: DataFrame, feed: DataFrame, store: TableStore) -> DataFrame:
@@ -48,7 +49,7 @@ def merge_delivered_flights(flights: DataFrame, feed: DataFrame, store: TableSto
         support = support.unionByName(store.read(SUPPORT_TABLE).join(replaced, "file_name", "left_anti"))
         files = files.unionByName(known.join(replaced, "file_name", "left_anti"))
     versions = {SUPPORT_TABLE: store.write_version(support, SUPPORT_TABLE), FILES_TABLE: store.write_version(files, FILES_TABLE)}
-    delivered = store.read_version(SUPPORT_TABLE, versions[SUPPORT_TABLE]).select(*FLIGHT_COLUMNS).distinct()
+    delivered = store.read_version(SUPPORT_TABLE, versions[SUPPORT_TABLE]).select(*FLIGHT_COLUMNS)
     flights = flights.select(*FLIGHT_COLUMNS)
     versions[MERGED_TABLE] = store.write_version(flights.unionByName(_without(delivered, flights)), MERGED_TABLE)
     store.commit_all(versions)

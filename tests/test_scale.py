@@ -5,7 +5,7 @@ import os
 import pytest
 
 from skylane import session
-from skylane.plans import reports, training
+from skylane.plans import merged_flights, reports, training
 from skylane.sources.readers import csv_scan, read_flights
 from skylane.sources.schemas import FLIGHTS_SCHEMA
 
@@ -47,3 +47,11 @@ def test_csv_files_are_read_in_small_tasks(spark, scratch_dir, default_split):
     spark.createDataFrame([(1, 2, "AA", 3, 4, 5, 6, None)], FLIGHTS_SCHEMA).write.csv(path, header=True)
     assert csv_scan(spark, path, FLIGHTS_SCHEMA).count() == 1
     assert int(spark.conf.get(SPLIT)) == session.SCAN_SPLIT_BYTES
+
+
+def test_delivered_rows_are_compared_without_a_join(spark):
+    rows = [(1, 2, "AA", 3, 4, 5, None, None), (1, 2, "AA", 3, 4, 5, None, None), (1, 2, None, 3, 4, 5, 6, None)]
+    delivered, flights = spark.createDataFrame(rows, FLIGHTS_SCHEMA), spark.createDataFrame(rows[2:], FLIGHTS_SCHEMA)
+    new = merged_flights._without(delivered, flights)
+    assert [tuple(r) for r in new.collect()] == rows[:1]
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
