@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skylane.functions.columns import late_label_nullable, null_safe_row_hash
 from skylane.operators.joins import BROADCAST_MAX_ROWS
-from skylane.sources.store import TableStore
+from skylane.sources.store import TableStore, staged
 
 FOLDS = 4
 # Fold of rows that no model is fitted on: their means cover all flights.
@@ -111,7 +111,8 @@ def train_forecast(flights: DataFrame, store: TableStore) -> None:
     inputs, targets = inputs_known_before(), delay_targets()
     rows = flights.withColumn("fold", fold_of(flights.columns))
     versions = {MEANS_TABLE: store.write_version(value_means(rows, inputs, targets), MEANS_TABLE)}
-    encoded = with_means(rows, store.read_version(MEANS_TABLE, versions[MEANS_TABLE]), inputs).checkpoint(eager=True)
+    encoded = with_means(rows, store.read_version(MEANS_TABLE, versions[MEANS_TABLE]), inputs)
+    encoded = staged(encoded.select("dep_delay", "arr_delay", *[f"m_{name}" for name in inputs]), "forecast_inputs")
     versions[WEIGHTS_TABLE] = store.write_version(fit_weights(encoded, inputs, targets), WEIGHTS_TABLE)
     store.commit_all(versions)
 

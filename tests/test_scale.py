@@ -3,11 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from skylane import session
-from skylane.plans import merged_flights, reports, training
+from skylane.plans import forecast, merged_flights, reports, training
 from skylane.sources.readers import csv_scan, read_flights
 from skylane.sources.schemas import FLIGHTS_SCHEMA
+from skylane.sources.store import TableStore
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -55,3 +57,10 @@ def test_delivered_rows_are_compared_without_a_join(spark):
     new = merged_flights._without(delivered, flights)
     assert [tuple(r) for r in new.collect()] == rows[:1]
     assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_forecast_stages_only_what_it_fits_on(spark, sf001, scratch_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(forecast, "fit_weights", lambda rows, *a, f=forecast.fit_weights: seen.append(rows) or f(rows, *a))
+    forecast.train_forecast(read_flights(spark, sf001).withColumn("note", F.lit("x")), TableStore(spark, scratch_dir))
+    assert seen[0].inputFiles() and not {"note", "carrier", "fold"} & set(seen[0].columns)
