@@ -58,7 +58,8 @@ def tree_fit(train: DataFrame, n_carrier_values: int, seed: int = 42, max_depth:
         featuresCol="features", labelCol="label", maxDepth=max_depth, maxBins=tree_bins(n_carrier_values),
         impurity="gini", seed=seed,
     )
-    return dt.fit(train)
+    # Naming both classes saves a pass over the rows that looks for the largest label.
+    return dt.fit(train.withMetadata("label", {"ml_attr": {"name": "label", "type": "nominal", "vals": ["0", "1"]}}))
 
 
 def tree_score(model: DecisionTreeClassificationModel, df: DataFrame) -> DataFrame:

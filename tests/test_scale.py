@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylane import session
+from skylane.operators import models
 from skylane.plans import forecast, merged_flights, reports, training
 from skylane.sources.readers import csv_scan, read_flights
 from skylane.sources.schemas import FLIGHTS_SCHEMA
@@ -64,3 +65,8 @@ def test_forecast_stages_only_what_it_fits_on(spark, sf001, scratch_dir, monkeyp
     monkeypatch.setattr(forecast, "fit_weights", lambda rows, *a, f=forecast.fit_weights: seen.append(rows) or f(rows, *a))
     forecast.train_forecast(read_flights(spark, sf001).withColumn("note", F.lit("x")), TableStore(spark, scratch_dir))
     assert seen[0].inputFiles() and not {"note", "carrier", "fold"} & set(seen[0].columns)
+
+
+def test_tree_needs_no_pass_for_the_number_of_classes(spark, sf001):
+    _, train, _ = training.split_features(read_flights(spark, sf001))
+    assert models.tree_fit(train.where("label = 0"), 50).numClasses == 2
