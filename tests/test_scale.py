@@ -17,6 +17,7 @@ SPLIT = "spark.sql.files.maxPartitionBytes"
 # Reports that count or compare whole flight rows, which fills a task's memory with the rows that it reads.
 WHOLE_ROW_REPORTS = [
     "daily_delay_run",
+    "decision_tree_model",
 ]
 
 
