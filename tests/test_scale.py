@@ -18,6 +18,7 @@ SPLIT = "spark.sql.files.maxPartitionBytes"
 WHOLE_ROW_REPORTS = [
     "daily_delay_run",
     "decision_tree_model",
+    "duplicate_flight_groups",
 ]
 
 
