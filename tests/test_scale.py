@@ -19,6 +19,7 @@ WHOLE_ROW_REPORTS = [
     "daily_delay_run",
     "decision_tree_model",
     "duplicate_flight_groups",
+    "sampled_delay_by_city",
 ]
 
 
