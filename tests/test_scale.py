@@ -21,6 +21,7 @@ WHOLE_ROW_REPORTS = [
     "duplicate_flight_groups",
     "sampled_delay_by_city",
     "split_flights",
+    "tree_test_predictions",
 ]
 
 
