@@ -22,6 +22,7 @@ WHOLE_ROW_REPORTS = [
     "sampled_delay_by_city",
     "split_flights",
     "tree_test_predictions",
+    "drop_duplicates",
 ]
 
 
