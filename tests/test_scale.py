@@ -23,6 +23,7 @@ WHOLE_ROW_REPORTS = [
     "split_flights",
     "tree_test_predictions",
     "drop_duplicates",
+    "prepare_flights",
 ]
 
 
