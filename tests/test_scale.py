@@ -25,6 +25,7 @@ WHOLE_ROW_REPORTS = [
     "drop_duplicates",
     "prepare_flights",
     "delay_by_calendar",
+    "delay_by_flight_date",
 ]
 
 
