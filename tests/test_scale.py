@@ -26,6 +26,7 @@ WHOLE_ROW_REPORTS = [
     "prepare_flights",
     "delay_by_calendar",
     "delay_by_flight_date",
+    "delay_by_normalized_carrier",
 ]
 
 
