@@ -28,6 +28,7 @@ WHOLE_ROW_REPORTS = [
     "delay_by_flight_date",
     "delay_by_normalized_carrier",
     "delay_by_state",
+    "late_rate_by_carrier",
 ]
 
 
