@@ -37,8 +37,8 @@ REJECT_COLUMNS = ["file_name", "line_no", "received_at", "line", "reason"]
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """The line without one trailing CR, and without a BOM when it is line 1."""
-    no_cr = F.regexp_replace(line, r"\r\z", "")
-    return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
+    first = F.when((line_no == 1) & line.startswith("\ufeff"), 2).otherwise(1)
+    return F.substr(line, first, F.length(line) + 1 - first - F.when(line.endswith("\r"), 1).otherwise(0))
 
 
 def _whole_part(number: Column) -> Column:
@@ -46,9 +46,14 @@ def _whole_part(number: Column) -> Column:
     return F.substring_index(number, ".", 1).try_cast("int")
 
 
-def _normal_field(raw: Column) -> Column:
-    unquoted = F.regexp_replace(raw, r'(?s)^"(.*)"\z', "$1")
-    return F.when((unquoted != "") & (unquoted != "NA"), unquoted)
+def _unquoted(raw: Column) -> Column:
+    """The field without its double quotes, if it is wrapped in a pair."""
+    wrapped = raw.startswith('"') & raw.endswith('"') & (F.length(raw) > 1)
+    return F.when(wrapped, F.substr(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
+
+
+def _known(field: Column) -> Column:
+    return F.when((field != "") & (field != "NA"), field)
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -60,9 +65,10 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     base = lines.columns
     text = lines.withColumn("_text", clean_line(F.col("line"), F.col("line_no")))
-    split = text.withColumn("_f", F.transform(F.split(F.col("_text"), ",", -1), _normal_field))
+    split = text.withColumn("_f", F.split(F.col("_text"), ",", -1))
     names = [f"_f{i}" for i in range(N_FIELDS)]
-    fields = split.select(*base, "_text", F.size("_f").alias("_n"), *[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(names)])
+    raw = split.select(*base, "_text", F.size("_f").alias("_n"), *[_unquoted(F.get(F.col("_f"), F.lit(i))).alias(n) for i, n in enumerate(names)])
+    fields = raw.select(*base, "_text", "_n", *[_known(F.col(n)).alias(n) for n in names])
     f = [F.col(n) for n in names]
 
     def whole_ok(c: Column) -> Column:

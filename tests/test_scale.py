@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skylane import session
 from skylane.operators import models
 from skylane.plans import forecast, merged_flights, reports, training
-from skylane.sources.readers import csv_scan, read_flights
+from skylane.sources import feed
+from skylane.sources.readers import csv_scan, read_feed, read_flights
 from skylane.sources.schemas import FLIGHTS_SCHEMA
 from skylane.sources.store import TableStore
 
@@ -82,3 +83,8 @@ def test_forecast_stages_only_what_it_fits_on(spark, sf001, scratch_dir, monkeyp
 def test_tree_needs_no_pass_for_the_number_of_classes(spark, sf001):
     _, train, _ = training.split_features(read_flights(spark, sf001))
     assert models.tree_fit(train.where("label = 0"), 50).numClasses == 2
+
+
+def test_lines_are_split_in_compiled_code(spark, sf001):
+    plan = feed.decode_lines(read_feed(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "regexp_replace" not in plan
