@@ -88,7 +88,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
             "bad_number",
         )
         .alias("_early"),
-        F.when(f[7].rlike(ISO_DATE), F.try_to_date(f[7], "yyyy-MM-dd")).alias("_date"),
+        F.when(f[7].rlike(ISO_DATE), f[7].try_cast("date")).alias("_date"),
     )
     reason = F.coalesce(F.col("_early"), F.when(f[7].isNotNull() & F.col("_date").isNull(), "bad_date"))
     kinded = checked.select(

@@ -10,7 +10,7 @@ from skylane.operators import models
 from skylane.plans import forecast, merged_flights, reports, training
 from skylane.sources import feed
 from skylane.sources.readers import csv_scan, read_feed, read_flights
-from skylane.sources.schemas import FLIGHTS_SCHEMA
+from skylane.sources.schemas import FEED_SCHEMA, FLIGHTS_SCHEMA
 from skylane.sources.store import TableStore
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -88,3 +88,11 @@ def test_tree_needs_no_pass_for_the_number_of_classes(spark, sf001):
 def test_lines_are_split_in_compiled_code(spark, sf001):
     plan = feed.decode_lines(read_feed(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert "lambda" not in plan and "regexp_replace" not in plan
+
+
+def test_dates_in_lines_are_cast(spark, sf001):
+    lines = feed.decode_lines(read_feed(spark, sf001))
+    assert "gettimestamp" not in lines._jdf.queryExecution().optimizedPlan().toString()
+    days = ["0000-01-01", "1582-10-10", "2021-02-29", "2020-02-29", "2020-2-9"]
+    made_up = spark.createDataFrame([("f", 2, f"1,2,AA,3,4,5,6,{day}", None) for day in days], FEED_SCHEMA)
+    assert [r["kind"] for r in feed.decode_lines(made_up).select("kind").collect()] == ["valid", "valid", "rejected", "valid", "rejected"]
