@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylane.functions.columns import count_where, late_label, ratio
@@ -145,6 +145,17 @@ def roc_auc_value(df: DataFrame, score_col: str = "score", label_col: str = "lab
     return roc_auc(df, score_col, label_col).first()["auc"]
 
 
+def score_summary(df: DataFrame, values: dict[str, Column], score_col: str = "score", label_col: str = "label") -> dict[str, float | None]:
+    """``auc`` as in ``roc_auc``, and ``values``, all from one pass over ``df``.
+
+    ``values`` are aggregates over the distinct scores: ``score`` with its number of positive (``pos``) and other (``neg``) rows.
+    """
+    prefixed, totals = exclusive_prefix_sums(_score_counts(df, score_col, label_col), "score", ["neg"])
+    area = F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0))
+    auc = ratio(area, F.sum("pos").cast("double") * F.lit(float(totals["neg"])))
+    return prefixed.agg(auc.alias("auc"), *[v.alias(name) for name, v in values.items()]).first().asDict()
+
+
 def roc_auc_binned(df: DataFrame, score_col: str = "score", label_col: str = "label", num_bins: int = 1000) -> DataFrame:
     """AUC as MLlib's evaluator computes it by default, on about ``num_bins`` score bins."""
     spark = df.sparkSession

@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylane.sources.schemas import FEATURE_COLUMNS
@@ -83,16 +83,18 @@ def logistic_fit(train: DataFrame) -> LogisticRegressionModel:
 
 
 def logistic_score(model: LogisticRegressionModel, df: DataFrame, cut: float = 0.5) -> DataFrame:
-    """Adds ``p`` (probability of label 1) and ``prediction`` (1 when p > cut)."""
-    out = model.transform(df).withColumn("p", vector_to_array("probability")[1])
+    """Adds ``p`` (probability of label 1) and ``prediction`` (1 when p > cut), from the feature columns without building vectors."""
+    margin = F.lit(float(model.intercept))
+    for name, c in zip(FEATURE_COLUMNS, model.coefficients.toArray()):
+        margin = margin + F.col(name) * F.lit(float(c))
+    out = df.withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
     return out.withColumn("prediction", F.when(F.col("p") > F.lit(cut), 1).otherwise(0))
 
 
-def log_loss(p: str = "p", label: str = "label", eps: float = 1e-15):
-    """Mean negative log-likelihood of a 0/1 label under probability ``p``."""
+def log_loss(p: str = "score", pos: str = "pos", neg: str = "neg", eps: float = 1e-15) -> Column:
+    """Mean negative log-likelihood of ``pos`` rows of label 1 and ``neg`` others under each probability ``p``."""
     q = F.least(F.greatest(F.col(p), F.lit(eps)), F.lit(1 - eps))
-    ll = F.when(F.col(label) == 1, F.log(q)).otherwise(F.log(1 - q))
-    return -F.avg(ll)
+    return -F.sum(F.col(pos) * F.log(q) + F.col(neg) * F.log(1 - q)) / F.sum(F.col(pos) + F.col(neg))
 
 
 def tree_description(model: DecisionTreeClassificationModel) -> list[tuple[str, float, int, int]]:

@@ -48,8 +48,13 @@ def split_features(rows: DataFrame, indexer: StringIndexerModel | None = None, s
     split = staged(features.complete_feature_rows(split).select("split", *FEATURE_INPUTS, "arr_delay"), "split_flights")
     if indexer is None:
         indexer = features.fit_carrier_indexer(split.where(F.col("split") == "train"), handle_invalid="keep")
+    return indexer, *staged_features(split, indexer)
+
+
+def staged_features(split: DataFrame, indexer: StringIndexerModel) -> tuple[DataFrame, DataFrame]:
+    """Training and test features of split rows, written once for all passes."""
     assembled = features.with_vector(staged(features.assemble(split, indexer, keep=("split",)).drop("features"), "model_features"))
-    return indexer, assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test")
+    return assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test")
 
 
 def fit_models(rows: DataFrame, seed: int = 42, linear: bool = True) -> FittedModels:
@@ -169,18 +174,14 @@ def logistic_delay_model(flights: DataFrame, seed: int = 42) -> DataFrame:
     """Logistic model on the training split, scored on both splits."""
     spark = flights.sparkSession
     indexer = features.fit_carrier_indexer(flights)
-    _, train, test = split_features(flights, indexer=indexer, seed=seed)
+    train, test = staged_features(sampling.split_rows(flights, 0.8, seed), indexer)
     model = models.logistic_fit(train)
     rows = []
+    right = F.sum(F.when(F.col("score") > 0.5, F.col("pos")).otherwise(F.col("neg")))
+    values = {"accuracy": right / F.sum(F.col("pos") + F.col("neg")), "log_loss": models.log_loss()}
     for name, part in (("train", train), ("test", test)):
-        scored = models.logistic_score(model, part)
-        summary = scored.agg(
-            F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
-            models.log_loss().alias("log_loss"),
-        ).first()
-        rows.append((name, "auc", metrics.roc_auc_value(scored, "p")))
-        rows.append((name, "accuracy", summary["accuracy"]))
-        rows.append((name, "log_loss", summary["log_loss"]))
+        summary = metrics.score_summary(models.logistic_score(model, part), values, "p")
+        rows += [(name, metric, summary[metric]) for metric in ("auc", "accuracy", "log_loss")]
     return spark.createDataFrame(rows, SPLIT_METRIC_SCHEMA)
 
 

@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from skylane import session
-from skylane.operators import models
+from skylane.operators import metrics, models
 from skylane.plans import forecast, merged_flights, reports, training
 from skylane.sources import feed
 from skylane.sources.readers import csv_scan, read_feed, read_flights
@@ -90,6 +91,22 @@ def test_lines_are_split_in_compiled_code(spark, sf001):
     assert "lambda" not in plan and "regexp_replace" not in plan
 
 
+def test_logistic_scores_need_no_vectors(spark, sf001):
+    _, train, _ = training.split_features(read_flights(spark, sf001))
+    model = models.logistic_fit(train)
+    expected = model.transform(train).withColumn("expected", vector_to_array("probability")[1])
+    scored = models.logistic_score(model, expected.drop("features", "rawPrediction", "probability", "prediction"))
+    assert scored.count() and scored.where(F.abs(F.col("p") - F.col("expected")) > 1e-12).isEmpty()
+
+
+def test_score_summary_equals_separate_passes(spark):
+    rows = spark.createDataFrame([(0.1, 0), (0.4, 1), (0.4, 0), (0.8, 1), (0.9, 0), (0.9, 1), (0.9, 1)], "score double, label int")
+    found = metrics.score_summary(rows, {"n": F.sum(F.col("pos") + F.col("neg")), "log_loss": models.log_loss()})
+    loss = rows.agg(-F.avg(F.when(F.col("label") == 1, F.log("score")).otherwise(F.log(1 - F.col("score"))))).first()[0]
+    assert found == {"auc": pytest.approx(metrics.roc_auc_value(rows)), "n": 7, "log_loss": pytest.approx(loss)}
+    assert metrics.score_summary(rows.where("label = 1"), {})["auc"] is None
+
+
 def test_dates_in_lines_are_cast(spark, sf001):
     lines = feed.decode_lines(read_feed(spark, sf001))
     assert "gettimestamp" not in lines._jdf.queryExecution().optimizedPlan().toString()
