@@ -27,16 +27,34 @@ RECOMMENDED_CONF = {
 SCAN_SPLIT_BYTES = 16 * 2**20
 
 
+# Tasks after a shuffle hold their distinct rows too. Some 20 bytes of a flight row reach them compressed, so Spark's default of
+# 64 MB gives one task three million rows. Small tables keep the size that their number of tasks gives.
+SHUFFLE_TASK_BYTES = 16 * 2**20
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)\s*([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def scan_in_small_tasks(spark: SparkSession) -> None:
     """Lower the session's ``spark.sql.files.maxPartitionBytes`` to ``SCAN_SPLIT_BYTES``; a smaller value stays.
 
     Spark reads the setting when a query runs and knows none for a single table, so it stays lowered.
     """
-    number, unit = re.match(r"(\d+)\s*([kmgtp]?)", spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()).groups()
-    if int(number) * 1024 ** " kmgtp".index(unit or " ") > SCAN_SPLIT_BYTES:
+    if _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")) > SCAN_SPLIT_BYTES:
         spark.conf.set("spark.sql.files.maxPartitionBytes", SCAN_SPLIT_BYTES)
 
 
+def shuffle_in_small_tasks(spark: SparkSession) -> None:
+    """Lower the size up to which adaptive execution joins shuffle partitions to ``SHUFFLE_TASK_BYTES``; a smaller value stays.
+
+    Like the size of scans it holds for the session. Above ``spark.sql.shuffle.partitions`` times this size, tasks grow with the table.
+    """
+    if _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) > SHUFFLE_TASK_BYTES:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_TASK_BYTES)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -23,6 +23,7 @@ TEXT_AS_IS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fals
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Parquet scan of ``<tables_dir>/<name>.parquet`` under a declared schema, in tasks of bounded size."""
     session.scan_in_small_tasks(spark)
+    session.shuffle_in_small_tasks(spark)
     return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -49,6 +50,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     All files of a folder must have the same header.
     """
     session.scan_in_small_tasks(spark)
+    session.shuffle_in_small_tasks(spark)
     reader = spark.read.options(header=True, multiLine=line_breaks, nullValue="\0", inferSchema=schema is None, **TEXT_AS_IS)
     df = reader.csv(path)
     df = df.withColumnsRenamed(dict(zip(CSV_HEADER, FLIGHT_COLUMNS)))

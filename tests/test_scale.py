@@ -15,6 +15,7 @@ from skylane.sources.schemas import FEED_SCHEMA, FLIGHTS_SCHEMA
 from skylane.sources.store import TableStore
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # Reports that count or compare whole flight rows, which fills a task's memory with the rows that it reads.
 WHOLE_ROW_REPORTS = [
@@ -33,6 +34,11 @@ WHOLE_ROW_REPORTS = [
     "late_rate_by_carrier",
 ]
 
+# Reports whose whole rows also meet after a shuffle, where the default size of tasks lets these grow with the table.
+SHUFFLED_ROW_REPORTS = [
+    "decision_tree_model",
+]
+
 
 def test_fits_read_compact_files(spark, sf001):
     _, train, test = training.split_features(read_flights(spark, sf001))
@@ -53,6 +59,26 @@ def test_whole_row_reports_read_in_small_tasks(spark, sf001, default_split, repo
     assert int(spark.conf.get(SPLIT)) == session.SCAN_SPLIT_BYTES
 
 
+@pytest.fixture()
+def default_shuffle(spark):
+    before = spark.conf.get(SHUFFLE_SIZE)
+    spark.conf.unset(SHUFFLE_SIZE)
+    yield
+    spark.conf.set(SHUFFLE_SIZE, before)
+
+
+@pytest.mark.parametrize("report", SHUFFLED_ROW_REPORTS)
+def test_whole_rows_are_shuffled_to_small_tasks(spark, sf001, default_shuffle, report):
+    getattr(reports, report)(spark, sf001)
+    assert int(spark.conf.get(SHUFFLE_SIZE)) == session.SHUFFLE_TASK_BYTES
+
+
+def test_smaller_shuffle_tasks_stay(spark, sf001, default_shuffle):
+    spark.conf.set(SHUFFLE_SIZE, "1m")
+    read_flights(spark, sf001)
+    assert spark.conf.get(SHUFFLE_SIZE) == "1m"
+
+
 def test_a_smaller_split_stays(spark, sf001, default_split):
     spark.conf.set(SPLIT, "1m")
     read_flights(spark, sf001)
