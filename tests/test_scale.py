@@ -39,6 +39,7 @@ SHUFFLED_ROW_REPORTS = [
     "decision_tree_model",
     "duplicate_flight_groups",
     "sampled_delay_by_city",
+    "split_flights",
 ]
 
 
