@@ -41,6 +41,7 @@ SHUFFLED_ROW_REPORTS = [
     "sampled_delay_by_city",
     "split_flights",
     "tree_test_predictions",
+    "drop_duplicates",
 ]
 
 
