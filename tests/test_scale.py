@@ -42,6 +42,7 @@ SHUFFLED_ROW_REPORTS = [
     "split_flights",
     "tree_test_predictions",
     "drop_duplicates",
+    "prepare_flights",
 ]
 
 
