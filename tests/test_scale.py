@@ -46,6 +46,7 @@ SHUFFLED_ROW_REPORTS = [
     "delay_by_calendar",
     "delay_by_flight_date",
     "delay_by_normalized_carrier",
+    "delay_by_state",
 ]
 
 
